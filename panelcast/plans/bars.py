@@ -15,10 +15,18 @@ from panelcast.operators import bars as B
 from panelcast.operators import calendar as C
 from panelcast.sources.tables import read_table
 
+
+
+def nan_sql(x: str) -> str:
+    """SQL test for a NaN value, written through its text form so that no scan
+    filter pushdown can evaluate it on raw Parquet statistics."""
+    return f"(lower(CAST({x} AS VARCHAR)) LIKE '%nan%')"
+
+
 # A delivered bar is good when its four prices are present, positive and ordered.
-GOOD_BAR_SQL = """
+GOOD_BAR_SQL = f"""
     open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
-    AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)
+    AND NOT {nan_sql('open')} AND NOT {nan_sql('high')} AND NOT {nan_sql('low')} AND NOT {nan_sql('close')}
     AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND high >= low
 """
 
@@ -34,12 +42,12 @@ FROM (
 ) WHERE rn = 1
 """
 
-QUARANTINE_SQL = """
+QUARANTINE_SQL = f"""
 SELECT ticker, date, ingested_at, reason FROM (
     SELECT ticker, date, ingested_at,
         CASE
             WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
-                 OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) THEN 'missing_price'
+                 OR {nan_sql('open')} OR {nan_sql('high')} OR {nan_sql('low')} OR {nan_sql('close')} THEN 'missing_price'
             WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price'
             WHEN high < low THEN 'high_below_low'
         END AS reason
@@ -73,9 +81,9 @@ FROM (
 ) d USING (ticker)
 """
 
-RESTATED_BARS_SQL = """
+RESTATED_BARS_SQL = f"""
 WITH d AS (
-    SELECT DISTINCT ticker, date, ingested_at, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    SELECT DISTINCT ticker, date, ingested_at, CASE WHEN {nan_sql('close')} THEN NULL ELSE close END AS close,
            CAST(substr(date, 1, 10) AS DATE) AS trade_date
     FROM daily_bars
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import duckdb
 import numpy as np
@@ -23,6 +24,9 @@ TABLES = (
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='duck-spill-')}'")
+    con.execute("SET max_temp_directory_size = '2GB'")
+    con.execute("SET memory_limit = '4GB'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
