@@ -93,7 +93,7 @@ def split_samples(samples: DataFrame, runs: DataFrame, symbols: DataFrame) -> Da
     ``overlap`` mode every sample. An overlap holdout sample is in both splits.
     """
     settings = run_settings(runs).select("run_id", "cutoff", "mode")
-    tagged = samples.join(symbols, "ticker").join(F.broadcast(settings), "run_id")
+    tagged = samples.join(symbols, "ticker").join(settings, "run_id")
     holdout = F.col("first_target_date") >= F.col("cutoff")
     train = (F.col("mode") == "overlap") | (F.col("last_target_date") < F.col("cutoff"))
     splits = F.filter(
@@ -111,7 +111,7 @@ def boundary_index(clean: DataFrame, runs: DataFrame, symbols: DataFrame) -> Dat
     """
     positioned = clean.select("ticker", "trade_date", (F.row_number().over(_series()) - 1).cast("long").alias("pos"))
     settings = run_settings(runs).select("run_id", "cutoff")
-    joined = positioned.join(symbols, "ticker").join(F.broadcast(settings), "run_id")
+    joined = positioned.join(symbols, "ticker").join(settings, "run_id")
     after = F.when(F.col("trade_date") >= F.col("cutoff"), F.struct("pos", "trade_date"))
     return (
         joined.groupBy("run_id", "ticker")
@@ -126,7 +126,7 @@ def cutoff_presence(good: DataFrame, runs: DataFrame, symbols: DataFrame) -> Dat
     on_cutoff = (
         good.select("ticker", "trade_date")
         .join(symbols, "ticker")
-        .join(F.broadcast(settings), "run_id")
+        .join(settings, "run_id")
         .where(F.col("trade_date") == F.col("cutoff"))
         .groupBy("run_id")
         .agg(F.countDistinct("ticker").alias("n"))

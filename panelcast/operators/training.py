@@ -45,7 +45,7 @@ def early_stop(hist: DataFrame, runs: DataFrame) -> DataFrame:
     """
     params = runs.select("run_id", "min_delta", "patience")
     per_run = hist.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("epoch", "val_loss"))).alias("e"))
-    j = per_run.join(F.broadcast(params), "run_id", "left")
+    j = per_run.join(params, "run_id", "left")
     init = F.struct(
         F.lit(float("inf")).alias("best"), F.lit(0).alias("wait"), F.lit(None).cast("long").alias("stop")
     )

@@ -169,17 +169,26 @@ def _block_solver(period: int, block: int, rcond: float):
     return solve
 
 
-def raw_turbulence(returns: DataFrame, period: int = TURBULENCE_PERIOD, block: int = 64, rcond: float = PINV_RCOND) -> DataFrame:
-    """Ungated distance per ordinal ``i >= period``: ``(ordinal, raw)``.
+def raw_turbulence(
+    returns: DataFrame,
+    period: int = TURBULENCE_PERIOD,
+    block: int = 64,
+    rcond: float = PINV_RCOND,
+    from_ordinal: int = 0,
+) -> DataFrame:
+    """Ungated distance per ordinal ``i >= max(period, from_ordinal)``, by block: ``(ordinal, raw)``.
 
     A return at ordinal ``j`` is needed by dates ``j .. j + period``, so it is
-    sent to blocks ``floor(j / block) .. floor((j + period) / block)``. Only
-    returns of tickers that can be eligible somewhere in a block travel.
+    sent to blocks ``floor(j / block) .. floor((j + period) / block)``; blocks
+    ending before ``max(period, from_ordinal)`` are not built. Dates of the
+    first built block before ``from_ordinal`` are solved too.
     """
-    r = returns.where(F.col("ret").isNotNull()).select("ticker", "ordinal", "ret")
+    first = max(period, from_ordinal)
+    r = returns.where(F.col("ret").isNotNull() & (F.col("ordinal") >= F.lit(first // block * block - period)))
+    r = r.select("ticker", "ordinal", "ret")
     lo = F.floor(F.col("ordinal") / block)
     hi = F.floor((F.col("ordinal") + period) / block)
-    copies = r.withColumn("block", F.explode(F.sequence(lo, hi))).where(F.col("block") * block + block - 1 >= period)
+    copies = r.withColumn("block", F.explode(F.sequence(lo, hi))).where(F.col("block") * block + block - 1 >= first)
     schema = T.StructType([T.StructField("ordinal", T.LongType()), T.StructField("raw", T.DoubleType())])
     return copies.groupBy("block").applyInPandas(_block_solver(period, block, rcond), schema)
 

@@ -242,8 +242,14 @@ def write_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     write, so loading one run again never duplicates or drops another run.
     """
     path = f"{out_dir.rstrip('/')}/forecasts"
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    ingest_predictions(spark, data_dir).repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
+    (
+        ingest_predictions(spark, data_dir)
+        .repartition("run_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(path)
+    )
     return path
 
 

@@ -120,9 +120,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files under ``path`` as a stream with table ``name``'s schema."""
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read Parquet files arriving in ``folder`` as a stream with table ``name``'s schema.
+
+    ``file_glob`` selects the files of that table when the folder holds others;
+    ``max_files_per_trigger`` bounds each micro-batch.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
