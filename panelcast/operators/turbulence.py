@@ -135,13 +135,13 @@ def rolling_covariance(returns: DataFrame, period: int = TURBULENCE_PERIOD) -> D
 def _block_solver(period: int, block: int, rcond: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         b = int(pdf["block"].iloc[0])
-        lo = b * block - period
+        base = max(b * block - period, 0)
         hi = (b + 1) * block - 1
-        wide = pdf.pivot_table(index="ordinal", columns="ticker", values="ret", aggfunc="first", dropna=False)
-        wide = wide.reindex(np.arange(max(lo, 0), hi + 1))
-        mat = wide.to_numpy(dtype=float)
-        base = max(lo, 0)
-        present = pdf["ordinal"].max()
+        cols, tickers = pd.factorize(pdf["ticker"])
+        rows = pdf["ordinal"].to_numpy(dtype=np.int64) - base
+        mat = np.full((hi - base + 1, len(tickers)), np.nan)
+        mat[rows, cols] = pdf["ret"].to_numpy(dtype=float)
+        present = int(pdf["ordinal"].max())
         out_ord, out_raw = [], []
         for i in range(max(b * block, period), min(hi, present) + 1):
             h = mat[i - period - base : i - base]
@@ -156,8 +156,7 @@ def _block_solver(period: int, block: int, rcond: float):
             raw = 0.0
             if x.shape[1] > 0 and n > 1:
                 mu = x.mean(axis=0)
-                xc = x - mu
-                _, s, vt = np.linalg.svd(xc, full_matrices=False)
+                _, s, vt = np.linalg.svd(x - mu, full_matrices=False)
                 if s.size and s[0] > 0:
                     sel = s * s > rcond * s[0] * s[0]
                     proj = vt[sel] @ (cur[keep] - mu)
