@@ -98,3 +98,20 @@ def test_stress_days_are_top_twenty(spark, sf_small):
     allv = R.market_turbulence(spark, sf_small).toPandas().sort_values(["turbulence", "trade_date"], ascending=[False, True])
     assert list(top["trade_date"]) == list(allv["trade_date"].head(20))
     assert list(top["rank"]) == list(range(1, len(top) + 1))
+
+
+def test_close_matrix_round_trips_and_rejects_duplicates(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    clean = PB.clean_bars(spark, sf_small)
+    wide = TU.pivot_closes(clean)
+    tickers = [c for c in wide.columns if c != "trade_date"]
+    long = wide.select("trade_date", F.explode(F.map_from_arrays(F.array(*[F.lit(t) for t in tickers]), F.array(*[F.col(f"`{t}`") for t in tickers]))).alias("ticker", "close"))
+    back = long.where(F.col("close").isNotNull())
+    assert back.count() == clean.count()
+    assert back.join(clean.select("trade_date", "ticker", "close"), ["trade_date", "ticker", "close"], "left_anti").count() == 0
+    dup = clean.unionByName(clean.limit(1))
+    with pytest.raises(Exception):
+        TU.pivot_closes(dup).collect()
+    with pytest.raises(ValueError):
+        TU.pivot_closes(clean, max_columns=1)
