@@ -1,4 +1,4 @@
-"""Reference forecasts computed from a sample's history alone.
+"""Baseline forecasts computed from a sample's history alone.
 
 They need no fitting, so they score a cutoff before any model exists and give
 the bar a fitted forecaster must clear.
