@@ -186,18 +186,19 @@ def normalize_symbol(c: Column | str) -> Column:
     return F.upper(F.trim(x))
 
 
-def scan_universe(clean: DataFrame, members: DataFrame, universe: str, start, end) -> DataFrame:
+def scan_universe(raw: DataFrame, members: DataFrame, universe: str, start, end) -> DataFrame:
     """Clean bars of one universe's symbols with ``start <= trade_date < end``.
 
-    The symbol list is a left-semi join, so it stays a small build side while
-    the date range and the join keys prune the bar scan.
+    Both restrictions act on the de-duplication key, so they are applied to
+    the raw deliveries first: the date text begins with ``YYYY-MM-DD``, so the
+    half-open date range is the same range on the text and reaches the
+    Parquet scan as a pushed filter; the symbol list is a small left-semi
+    join. Only the surviving rows are shuffled for de-duplication.
     """
-    symbols = members.where(F.col("universe") == universe).select(normalize_symbol("ticker").alias("ticker"))
-    return (
-        clean.where((F.col("trade_date") >= F.lit(start).cast("date")) & (F.col("trade_date") < F.lit(end).cast("date")))
-        .join(symbols, "ticker", "left_semi")
-        .select("ticker", "trade_date", "open", "high", "low", "close", "volume")
-    )
+    lo, hi = str(start)[:10], str(end)[:10]
+    symbols = members.where(F.col("universe") == universe).select(normalize_symbol("ticker").alias("ticker")).distinct()
+    narrowed = raw.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))).join(symbols, "ticker", "left_semi")
+    return clean_bars(narrowed).select("ticker", "trade_date", "open", "high", "low", "close", "volume")
 
 
 def resolve_universes(members: DataFrame, listings: DataFrame, raw: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ for cross-checking with an independent engine.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,7 +219,7 @@ def late_bar_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_universe_bars(
     spark: SparkSession, data_dir: str, universe: str | None = None, start=None, end=None
 ) -> DataFrame:
-    """Clean bars of one universe over ``[start, end)``.
+    """Clean bars of one universe over ``[start, end)`` (dates or ``YYYY-MM-DD`` texts).
 
     Without arguments it scans the universe of the earliest backtest run over
     the 365 days before that run's cutoff, the training window of the run.
@@ -233,10 +235,9 @@ def scan_universe_bars(
             raise ValueError("no backtest run to take a default universe from")
         universe = universe or first["universe"]
         end = end or first["e"]
-        start = start or F.date_sub(F.lit(end), 365)
+        start = start or (dt.date.fromisoformat(str(end)[:10]) - dt.timedelta(days=365))
     members = read_table(spark, data_dir, "universe_members")
-    start_c = start if not isinstance(start, str) else F.lit(start)
-    return B.scan_universe(clean_bars(spark, data_dir), members, universe, start_c, end)
+    return B.scan_universe(raw_bars(spark, data_dir), members, universe, start, end)
 
 
 def universe_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
