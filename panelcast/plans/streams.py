@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import bars as B
+from panelcast.session import scratch_path
 from panelcast.sources.tables import read_stream
 from panelcast.streaming import bars as SB
-from panelcast.streaming.upsert import run_available, work_dir
+from panelcast.streaming.upsert import run_available
 
 
 def run_bar_upserts(
@@ -64,17 +65,17 @@ def run_turbulence_updates(
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars table maintained from daily_bars read as a stream."""
-    root = work_dir(spark, "stream-bars")
+    root = scratch_path(spark, "stream-bars")
     return SB.read_bars(spark, run_bar_upserts(spark, data_dir, root, "daily_bars.parquet"))
 
 
 def stream_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training-history table maintained from training_log read as a stream."""
-    root = work_dir(spark, "stream-history")
+    root = scratch_path(spark, "stream-history")
     return SB.read_history(spark, run_history_upserts(spark, data_dir, root, "training_log.parquet"))
 
 
 def stream_turbulence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbulence table maintained from daily_bars read as a stream."""
-    root = work_dir(spark, "stream-turbulence")
+    root = scratch_path(spark, "stream-turbulence")
     return SB.read_turbulence(spark, run_turbulence_updates(spark, data_dir, root, "daily_bars.parquet"))

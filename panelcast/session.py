@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,34 +34,32 @@ def build_session(
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and every executor share, for intermediate tables.
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later stages do not recompute its plan.
-
-    Uses a reliable checkpoint in the shared folder when the cluster names
-    one (it survives executor loss); otherwise falls back to a cached copy,
-    which Spark recomputes from lineage if an executor is lost.
+    It is ``spark.checkpoint.dir``. A local session without one gets a private
+    temporary folder, which all its tasks see; a cluster session must name one.
     """
-    spark = df.sparkSession
-    if shared_dir(spark):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one job's intermediate table."""
-    base = shared_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate "
-            "tables need a folder every executor can reach"
-        )
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    Later steps then start from the files: nothing is computed twice, and a
+    lost executor takes no rows with it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,31 +11,12 @@ arriving in any order, leave the same table.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.session import shared_dir
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a streaming table and its progress, under the shared folder.
-
-    The shared folder is ``spark.checkpoint.dir``. A local session without one
-    gets a private temporary folder (on one machine every task sees it) and
-    uses it as its checkpoint folder; a cluster session must name one.
-    """
-    base = shared_dir(spark)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="panelcast-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from panelcast.session import cut_lineage
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -62,7 +43,7 @@ def merge_into(
     """Merge ``batch`` into the table at ``path``, rewriting only touched partitions.
 
     ``reduce`` maps the union of stored and incoming rows to one row per key;
-    it must be commutative and idempotent. The merged rows are checkpointed
+    it must be commutative and idempotent. The merged rows are written aside
     before the write, so the partitions can be replaced while nothing still
     reads them.
     """
@@ -73,9 +54,7 @@ def merge_into(
         rows = stored.unionByName(batch)
     else:
         rows = batch
-    merged = reduce(rows)
-    if shared_dir(spark):
-        merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(reduce(rows), "merge")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
