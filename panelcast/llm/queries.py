@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import jaccard_join, mixing, sharding
+from panelcast.llm import bpe, html_text, jaccard_join, mixing, range_join, sharding, toxicity
 from panelcast.session import cut_lineage
 
 SHARDS = 40
@@ -36,3 +38,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their number of shingles and the component of near copies they belong to."""
     return jaccard_join.join_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings with the number of their near copies and the component they belong to."""
+    return range_join.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents encoded with a byte-level BPE vocabulary and decoded again, as counts and digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), path)
+    return bpe.decode(encoded, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.ids_text(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents scored for toxicity by a model that never saw the labels of the held-out fifth."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of all pages, laid out."""
+    return html_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
