@@ -221,23 +221,14 @@ def stress_days(turbulence: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("long").alias("rank"), "trade_date", "turbulence")
 
 
-# Widest close matrix produced; one column per symbol.
-MAX_PIVOT_COLUMNS = 10_000
-
-
-def pivot_closes(clean: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def pivot_closes(clean: DataFrame) -> DataFrame:
     """Wide table: one row per trading date, one close column per ticker.
 
-    Pivot values are the distinct tickers, one output column each, so the
-    list goes to the driver; its size is counted first and a panel wider than
-    ``max_columns`` is refused rather than collected. A duplicate
-    (date, ticker) cell raises instead of silently keeping one value.
+    The distinct tickers name the output columns, so the driver knows them, as
+    it does any table's columns. A duplicate (date, ticker) cell raises instead
+    of silently keeping one value.
     """
-    symbols = clean.select("ticker").distinct()
-    n = symbols.count()
-    if n > max_columns:
-        raise ValueError(f"{n} symbols exceed the {max_columns}-column limit of a close matrix; filter the panel first")
-    tickers = [r[0] for r in symbols.orderBy("ticker").collect()]
+    tickers = [r[0] for r in clean.select("ticker").distinct().orderBy("ticker").collect()]
     cell = F.when(F.count(F.lit(1)) > 1, F.raise_error(F.lit("duplicate (trade_date, ticker) cell"))).otherwise(
         F.first("close")
     )

@@ -83,3 +83,27 @@ def test_exponential_mean_matches_recurrence_on_long_series(spark):
             den = 1 + d * den
             want.append(num / den)
         assert np.allclose(got[f"ema_{span}"].to_numpy(), want, rtol=1e-12)
+
+
+def test_ratios_hold_over_a_long_flat_stretch(spark):
+    """RSI and DX keep their value while nothing moves, however many rows ago the last movement was."""
+    n = 5000
+    closes = [100.0, 110.0] + [105.0] * (n - 2)
+    df = I.with_row(_frame(spark, {"A": [(c + 1, c - 1, c) for c in closes]}, partitions=3))
+    got = I.add_dx(I.add_rsi(df)).orderBy("trade_date").toPandas()
+    d = 1 - 1 / 30
+    assert np.allclose(got["rsi_30"].to_numpy(float)[2:], 100 * 10 * d / (10 * d + 5), rtol=1e-9)
+    assert np.allclose(got["dx_30"].to_numpy(float)[2:], 100 * (10 * d - 5) / (10 * d + 5), rtol=1e-9)
+
+
+def test_exponential_mean_equals_its_recurrence(spark):
+    from panelcast.functions.ewm import Ewm, add_ewm
+
+    x = np.random.default_rng(3).normal(50, 20, 3000)
+    df = I.with_row(_frame(spark, {"A": [(c, c, c) for c in map(float, x)]}))
+    got = add_ewm(df, [Ewm("slow", "close", 1 / 30), Ewm("fast", "close", 0.4)], "ticker", I.ROW).orderBy("trade_date").toPandas()
+    for name, a in (("slow", 1 / 30), ("fast", 0.4)):
+        top = bottom = 0.0
+        for value, found in zip(x, got[name]):
+            top, bottom = top * (1 - a) + value, bottom * (1 - a) + 1
+            assert found == pytest.approx(top / bottom, rel=1e-9)
