@@ -89,7 +89,7 @@ def _window(by: list):
 def resemblance(a: Column, b: Column, size: int = SIZE) -> Column:
     """Estimated share of the shingles of either text that both have."""
     both = F.array_intersect(a, b)
-    shared = _once(merge(a, b, size), lambda u: F.size(F.array_intersect(u, both)) / F.size(u))
+    shared = _once(merge(a, b, size), lambda u: F.try_divide(F.size(F.array_intersect(u, both)), F.size(u)))
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.coalesce(shared, F.lit(0.0)))
 
 
@@ -103,7 +103,7 @@ def containment(a: Column, b: Column, size: int = SIZE) -> Column:
     end = F.least(*[F.when(F.size(x) < size, last).otherwise(F.array_max(x)) for x in (a, b)])
 
     def share(known: Column) -> Column:
-        return F.size(F.array_intersect(known, b)) / F.size(known)
+        return F.try_divide(F.size(F.array_intersect(known, b)), F.size(known))
 
     below = _once(F.struct(end.alias("end"), a.alias("a")), lambda s: F.filter(s["a"], lambda h: h <= s["end"]))
     return F.when(F.size(a) == 0, 1.0).otherwise(F.coalesce(_once(below, share), F.lit(0.0)))
