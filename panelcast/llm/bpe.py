@@ -12,7 +12,7 @@ n log n steps. Pieces repeat a lot, so their ids are remembered.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,13 +26,31 @@ from pyspark.sql import functions as F
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Pieces remembered in each Python process, and the longest one.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 REMEMBERED_LENGTH = 40
 
 #: Texts in a batch of the result.
 BATCH = 256
 
-_NO_PAIR = (1 << 62, 0)
+PLACE_BITS = 40
+PLACE_MASK = (1 << PLACE_BITS) - 1
+NO_PAIR = 1 << 62
+
+
+class Pieces(dict):
+    """The ids of pieces, worked out when first asked for."""
+
+    def __init__(self, merge: Callable[[bytes], list[int]]) -> None:
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, piece: str) -> list[int]:
+        ids = self.merge(piece.encode())
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
 
 
 def _byte_signs() -> dict[str, int]:
@@ -61,7 +79,7 @@ class Codec:
         for rank, pair in enumerate(file["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             self.merges[vocabulary[a], vocabulary[b]] = (rank, vocabulary[a + b])
-        self.known: dict[str, list[int]] = {}
+        self.known = Pieces(self.merge)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -69,49 +87,39 @@ class Codec:
         n = len(ids)
         if n < 2:
             return ids
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        width = 1 << (n - 2).bit_length() if n > 2 else 1
-        lowest = lambda i: self.merges.get((ids[i], ids[after[i]]), _NO_PAIR)[0]
-        # Leaves are pairs by the place of their left token; min() of equal ranks keeps the left one.
-        tree = [(_NO_PAIR[0], n)] * width + [(lowest(i), i) for i in range(n - 1)] + [(_NO_PAIR[0], n)] * (width - n + 1)
+        merges, before, after = self.merges, list(range(-1, n - 1)), list(range(1, n + 1))
+        width = 1 << (n - 2).bit_length()
+        # A leaf is a pair's rank and, in the low bits, the place of its left token: the root is the leftmost of the lowest rank.
+        leaves = [(merges[p][0] << PLACE_BITS) + i if (p := (ids[i], ids[i + 1])) in merges else NO_PAIR for i in range(n - 1)]
+        tree = [NO_PAIR] * width + leaves + [NO_PAIR] * (width - n + 1)
         for k in range(width - 1, 0, -1):
-            tree[k] = min(tree[2 * k], tree[2 * k + 1])
-
-        def update(place: int, rank: int) -> None:
-            k = width + place
-            tree[k] = (rank, place)
-            while k > 1:
-                k //= 2
-                best = min(tree[2 * k], tree[2 * k + 1])
-                if tree[k] == best:
-                    break
-                tree[k] = best
-
-        while tree[1][0] != _NO_PAIR[0]:
-            i = tree[1][1]
+            left, right = tree[2 * k], tree[2 * k + 1]
+            tree[k] = left if left < right else right
+
+        while tree[1] != NO_PAIR:
+            i = tree[1] & PLACE_MASK
             j = after[i]
-            ids[i] = self.merges[ids[i], ids[j]][1]
+            ids[i] = merges[ids[i], ids[j]][1]
             ids[j] = -1
             after[i] = after[j]
             if after[i] < n:
                 before[after[i]] = i
-            if j < n - 1:
-                update(j, _NO_PAIR[0])
-            update(i, lowest(i) if after[i] < n else _NO_PAIR[0])
-            if before[i] >= 0:
-                update(before[i], lowest(before[i]))
+            for place in (j, i, before[i]):
+                if place < 0 or place >= n - 1:
+                    continue
+                value = NO_PAIR
+                if place != j and after[place] < n and (p := (ids[place], ids[after[place]])) in merges:
+                    value = (merges[p][0] << PLACE_BITS) + place
+                k = width + place
+                while tree[k] != value:
+                    tree[k] = value
+                    if k == 1:
+                        break
+                    other = tree[k ^ 1]
+                    value = value if value < other else other
+                    k >>= 1
         return [t for t in ids if t >= 0]
 
-    def _piece(self, piece: str) -> list[int]:
-        ids = self.known.get(piece)
-        if ids is None:
-            ids = self.merge(piece.encode())
-            if len(piece) <= REMEMBERED_LENGTH:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[piece] = ids
-        return ids
-
     def encode(self, text: str) -> list[int]:
         """The ids of a text; special tokens in it count as such."""
         parts = self.split.split(text) if self.split else [text]
@@ -120,7 +128,7 @@ class Codec:
             if part in self.special:
                 ids.append(self.special[part])
             else:
-                ids.extend(chain.from_iterable(map(self._piece, PIECES.findall(part))))
+                ids.extend(chain.from_iterable(map(self.known.__getitem__, PIECES.findall(part))))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
