@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from panelcast.llm import bpe, jaccard_join, mixing, toxicity
 from panelcast.session import cut_lineage
 
+#: The columns of documents; others that a table has besides aren't carried along.
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    kept = toxicity.score(docs.withColumn("body", F.col("text")), model).where("score < 0.5")
-    return kept.withColumnRenamed("body", "text").select(docs.columns)
+    kept = toxicity.score(docs.select(*COLUMNS, F.col("text").alias("body")), model).where("score < 0.5")
+    return kept.withColumnRenamed("body", "text").select(COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     groups = jaccard_join.join_documents(docs)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ def load(df: DataFrame, path: str) -> Broadcast:
 
 
 def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Replace the column ``text`` by the token ids of its texts; null texts count as empty."""
+    """Replace the column ``text``, and any ``ids``, by the token ids of its texts; null texts count as empty."""
+    docs = docs if ids == text else docs.drop(ids)
     source = load(docs, path)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +176,8 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") ->
 
 
 def decode(docs: DataFrame, path: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """Add the text of the token ids in column ``ids``; null ids have an empty one."""
+    """Add the text of the token ids in column ``ids``, in place of any ``text``; null ids have an empty one."""
+    docs = docs.drop(text)
     source = load(docs, path)
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -145,8 +145,8 @@ class Model:
     weights: np.ndarray
 
 
-def _scan(terms: list[str], weights: np.ndarray | None):
-    """Features of each text or, with weights, its score, in column ``found``."""
+def _scan(terms: list[str], weights: np.ndarray | None, name: str):
+    """Features of each text or, with weights, its score, in a column of that name."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, known = Lexicon(terms), {}
@@ -162,7 +162,7 @@ def _scan(terms: list[str], weights: np.ndarray | None):
                 sums = np.array(found).reshape(-1, len(weights)) @ weights
                 column = pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
             kept = [c for c in batch.schema.names if c != "text"]
-            yield pa.record_batch([*[batch.column(c) for c in kept], column], [*kept, "found"])
+            yield pa.record_batch([*[batch.column(c) for c in kept], column], [*kept, name])
 
     return scan
 
@@ -197,7 +197,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
     train = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled")
     terms = _terms(train)
-    rows = train.mapInArrow(_scan(terms, None), "toxic int, found array<double>").toPandas()
+    rows = train.mapInArrow(_scan(terms, None, "found"), "toxic int, found array<double>").toPandas()
     if rows.empty:
         return Model([], np.array([-3.0, 0, 0, 0, 0, 0, 0, 0]))
     x, y = np.array(rows["found"].tolist()), rows["toxic"].to_numpy(float)
@@ -211,6 +211,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Replace the column ``text`` by ``score``, the probability that the text is toxic; null texts count as empty."""
-    schema = docs.drop("text").withColumn("found", F.lit(0.0)).schema
-    return docs.mapInArrow(_scan(model.terms, model.weights), schema).withColumnRenamed("found", "score")
+    """Replace the column ``text`` by ``score``, the probability that the text is toxic.
+
+    Null texts count as empty. A column ``score`` that ``docs`` has is replaced.
+    """
+    schema = docs.drop("text", "score").withColumn("score", F.lit(0.0)).schema
+    return docs.drop("score").mapInArrow(_scan(model.terms, model.weights, "score"), schema)
