@@ -12,8 +12,8 @@ n log n steps. Pieces repeat a lot, so their ids are remembered.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +38,14 @@ NO_PAIR = 1 << 62
 
 
 class Pieces(dict):
-    """The ids of pieces, worked out when first asked for."""
+    """The ids of pieces as 32-bit numbers in bytes, worked out when first asked for."""
 
     def __init__(self, merge: Callable[[bytes], list[int]]) -> None:
         super().__init__()
         self.merge = merge
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.merge(piece.encode())
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self.merge(piece.encode())).tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -120,16 +120,16 @@ class Codec:
                     k >>= 1
         return [t for t in ids if t >= 0]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text; special tokens in it count as such."""
         parts = self.split.split(text) if self.split else [text]
-        ids: list[int] = []
+        ids = []
         for part in parts:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
             else:
-                ids.extend(chain.from_iterable(map(self.known.__getitem__, PIECES.findall(part))))
-        return ids
+                ids.extend(map(self.known.__getitem__, PIECES.findall(part)))
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids. Ids that are not in the vocabulary are left out; bytes that are no UTF-8 become U+FFFD."""
@@ -165,7 +165,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") ->
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
-                found = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in part.column(text)]
+                found = [codec.encode(t.as_py() or "") for t in part.column(text)]
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 kept = [part.column(c) for c in part.schema.names if c != text]

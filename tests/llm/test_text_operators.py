@@ -114,7 +114,7 @@ def test_tokens_equal_the_tokenizers_library(spark):
     texts = ["".join(rng.choices(parts, k=rng.randrange(15))) for _ in range(3000)] + ["ab" * 20000, " " * 5000]
     for text in texts:
         ids = known.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids
+        assert own.encode(text).tolist() == ids
         assert own.decode(ids) == text
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate([None, *texts[:50]])], "doc_id long, text string, extra long")
     for r in bpe.decode(bpe.encode(docs, path), path).collect():
@@ -124,7 +124,7 @@ def test_tokens_equal_the_tokenizers_library(spark):
 def test_merges_take_the_leftmost_lowest_rank():
     vocabulary = {c: i for i, c in enumerate(bpe._byte_signs())} | {"aa": 256, "aaa": 257}
     source = {"model": {"vocab": vocabulary, "merges": [["a", "a"], ["aa", "a"]]}, "added_tokens": []}
-    assert bpe.Codec(json.dumps(source)).encode("aaaaa") == [256, 257]
+    assert bpe.Codec(json.dumps(source)).encode("aaaaa").tolist() == [256, 257]
 
 
 def test_lexicon_finds_terms_stems_and_one_edit():
