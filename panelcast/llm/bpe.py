@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,10 +76,11 @@ class Codec:
         self.start = [0] * 256
         for sign, b in signs.items():
             self.start[b] = vocabulary[sign]
-        self.merges = {}
+        self.ranks, self.merged = {}, {}
         for rank, pair in enumerate(file["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[vocabulary[a], vocabulary[b]] = (rank, vocabulary[a + b])
+            pair = vocabulary[a], vocabulary[b]
+            self.ranks[pair], self.merged[pair] = rank << PLACE_BITS, vocabulary[a + b]
         self.known = Pieces(self.merge)
 
     def merge(self, piece: bytes) -> list[int]:
@@ -87,29 +89,30 @@ class Codec:
         n = len(ids)
         if n < 2:
             return ids
-        merges, before, after = self.merges, list(range(-1, n - 1)), list(range(1, n + 1))
+        rank, merged, before, after = self.ranks.get, self.merged, list(range(-1, n - 1)), list(range(1, n + 1))
         width = 1 << (n - 2).bit_length()
         # A leaf is a pair's rank and, in the low bits, the place of its left token: the root is the leftmost of the lowest rank.
-        leaves = [(merges[p][0] << PLACE_BITS) + i if (p := (ids[i], ids[i + 1])) in merges else NO_PAIR for i in range(n - 1)]
+        leaves = [rank(pair, NO_PAIR) + i for i, pair in enumerate(pairwise(ids))]
         tree = [NO_PAIR] * width + leaves + [NO_PAIR] * (width - n + 1)
         for k in range(width - 1, 0, -1):
             left, right = tree[2 * k], tree[2 * k + 1]
             tree[k] = left if left < right else right
 
-        while tree[1] != NO_PAIR:
+        while tree[1] < NO_PAIR:
             i = tree[1] & PLACE_MASK
             j = after[i]
-            ids[i] = merges[ids[i], ids[j]][1]
+            ids[i] = merged[ids[i], ids[j]]
             ids[j] = -1
-            after[i] = after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            for place in (j, i, before[i]):
-                if place < 0 or place >= n - 1:
-                    continue
-                value = NO_PAIR
-                if place != j and after[place] < n and (p := (ids[place], ids[after[place]])) in merges:
-                    value = (merges[p][0] << PLACE_BITS) + place
+            end = after[i] = after[j]
+            if end < n:
+                before[end] = i
+                changed = [(j, NO_PAIR), (i, rank((ids[i], ids[end]), NO_PAIR) + i)]
+            else:
+                changed = [(i, NO_PAIR)]
+            first = before[i]
+            if first >= 0:
+                changed.append((first, rank((ids[first], ids[i]), NO_PAIR) + first))
+            for place, value in changed:
                 k = width + place
                 while tree[k] != value:
                     tree[k] = value
