@@ -199,7 +199,8 @@ def join_documents(docs: DataFrame) -> DataFrame:
     long_lists = spark.sparkContext.broadcast(np.sort(longest.view(np.uint64)).tobytes())
 
     described = told.where("shingle IS NULL").select("doc_id", "set_id", "n")
-    classes = described.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    # A stored table, so that joins with it can split a class with very many copies.
+    classes = cut_lineage(described.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "classes")
     postings = docs.mapInArrow(_postings(long_lists), "shingle long, set_id long, n int, place int")
     lists = postings.repartition("shingle").sortWithinPartitions("shingle", "n")
     met = cut_lineage(lists.mapInArrow(_meet, "cell long, set_id long").distinct(), "cells")
