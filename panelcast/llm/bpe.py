@@ -33,6 +33,9 @@ REMEMBERED_LENGTH = 40
 #: Texts in a batch of the result.
 BATCH = 256
 
+#: Children of a node in the segment tree. Most pieces are short enough for the root to stand right above the leaves.
+FAN = 16
+
 PLACE_BITS = 40
 PLACE_MASK = (1 << PLACE_BITS) - 1
 NO_PAIR = 1 << 62
@@ -90,37 +93,33 @@ class Codec:
         if n < 2:
             return ids
         rank, merged, before, after = self.ranks.get, self.merged, list(range(-1, n - 1)), list(range(1, n + 1))
-        width = 1 << (n - 2).bit_length()
-        # A leaf is a pair's rank and, in the low bits, the place of its left token: the root is the leftmost of the lowest rank.
-        leaves = [rank(pair, NO_PAIR) + i for i, pair in enumerate(pairwise(ids))]
-        tree = [NO_PAIR] * width + leaves + [NO_PAIR] * (width - n + 1)
-        for k in range(width - 1, 0, -1):
-            left, right = tree[2 * k], tree[2 * k + 1]
-            tree[k] = left if left < right else right
-
-        while tree[1] < NO_PAIR:
-            i = tree[1] & PLACE_MASK
+        # A leaf is a pair's rank and, in the low bits, the place of its left token: the lowest leaf is the leftmost pair of the lowest rank.
+        leaves = top = [rank(pair, NO_PAIR) + i for i, pair in enumerate(pairwise(ids))]
+        levels = []
+        while len(top) > FAN:
+            lower, top = top, [min(top[k : k + FAN]) for k in range(0, len(top), FAN)]
+            levels.append((lower, top))
+
+        while (root := min(top)) < NO_PAIR:
+            i = root & PLACE_MASK
             j = after[i]
-            ids[i] = merged[ids[i], ids[j]]
+            token = ids[i] = merged[ids[i], ids[j]]
             ids[j] = -1
             end = after[i] = after[j]
+            leaves[i] = NO_PAIR
             if end < n:
                 before[end] = i
-                changed = [(j, NO_PAIR), (i, rank((ids[i], ids[end]), NO_PAIR) + i)]
-            else:
-                changed = [(i, NO_PAIR)]
+                leaves[j] = NO_PAIR
+                leaves[i] = rank((token, ids[end]), NO_PAIR) + i
             first = before[i]
             if first >= 0:
-                changed.append((first, rank((ids[first], ids[i]), NO_PAIR) + first))
-            for place, value in changed:
-                k = width + place
-                while tree[k] != value:
-                    tree[k] = value
-                    if k == 1:
-                        break
-                    other = tree[k ^ 1]
-                    value = value if value < other else other
-                    k >>= 1
+                leaves[first] = rank((ids[first], token), NO_PAIR) + first
+            if levels:
+                for place in (first, i, j):
+                    for lower, upper in levels:
+                        place //= FAN
+                        if 0 <= place < len(upper):
+                            upper[place] = min(lower[place * FAN : (place + 1) * FAN])
         return [t for t in ids if t >= 0]
 
     def encode(self, text: str) -> np.ndarray:
