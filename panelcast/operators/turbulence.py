@@ -13,20 +13,25 @@ ordinal, the history of date ``i`` drops its first
 eligible when its own leading run equals ``m(i)``. Eligibility therefore needs
 only one first ordinal per ticker, not the returns themselves.
 
-The distance itself needs every eligible ticker of a date at once, so dates
-are parallelised: each return is copied to the few date blocks whose
-histories contain it (about ``(period + block) / block`` copies), and one
-Arrow-batched pandas function per block solves all its dates with a thin SVD
-of the centred history. No ticker-by-ticker covariance matrix is formed.
+The distance needs every eligible ticker of a date at once, but not their
+single returns: it is the squared length of the shortest combination of the
+centred history dates that gives the date's deviation from the mean, and an
+orthogonal change of the tickers leaves that as it is. So each partition
+replaces its tickers' returns in a block of dates by their triangular QR
+factor, which has no more rows than the block has dates, and one task per
+block joins these factors and solves the block's dates. The memory of a task
+does not depend on the number of tickers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelcast.operators import calendar as C
 from panelcast.spec import TURBULENCE_PERIOD
@@ -132,38 +137,83 @@ def rolling_covariance(returns: DataFrame, period: int = TURBULENCE_PERIOD) -> D
     )
 
 
-def _block_solver(period: int, block: int, rcond: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = int(pdf["block"].iloc[0])
-        base = max(b * block - period, 0)
-        hi = (b + 1) * block - 1
-        cols, tickers = pd.factorize(pdf["ticker"])
-        rows = pdf["ordinal"].to_numpy(dtype=np.int64) - base
-        mat = np.full((hi - base + 1, len(tickers)), np.nan)
-        mat[rows, cols] = pdf["ret"].to_numpy(dtype=float)
-        present = int(pdf["ordinal"].max())
-        out_ord, out_raw = [], []
-        for i in range(max(b * block, period), min(hi, present) + 1):
-            h = mat[i - period - base : i - base]
-            cur = mat[i - base]
-            nulls = np.isnan(h).sum(axis=0)
-            m = int(nulls.min()) if nulls.size else period
-            h = h[m:]
-            keep = ~np.isnan(h).any(axis=0) if h.shape[0] else np.zeros(h.shape[1], dtype=bool)
-            keep &= ~np.isnan(cur)
-            x = h[:, keep]
-            n = x.shape[0]
-            raw = 0.0
-            if x.shape[1] > 0 and n > 1:
-                mu = x.mean(axis=0)
-                _, s, vt = np.linalg.svd(x - mu, full_matrices=False)
-                if s.size and s[0] > 0:
-                    sel = s * s > rcond * s[0] * s[0]
-                    proj = vt[sel] @ (cur[keep] - mu)
-                    raw = float((n - 1) * np.sum((proj / s[sel]) ** 2))
-            out_ord.append(i)
-            out_raw.append(raw)
-        return pd.DataFrame({"ordinal": np.asarray(out_ord, dtype=np.int64), "raw": np.asarray(out_raw, dtype=float)})
+def _triangle(rows: list[np.ndarray]) -> np.ndarray:
+    """At most as many rows as columns that have the same inner products of columns as ``rows``."""
+    stacked = np.vstack(rows)
+    return np.linalg.qr(stacked, mode="r") if len(stacked) > stacked.shape[1] else stacked
+
+
+def _factors(
+    batches: Iterable[pd.DataFrame], matrix: Callable[[pd.DataFrame], np.ndarray]
+) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
+    """Per block, first eligible date and last date, by which rows come sorted: the triangle of their matrix rows."""
+    key, held = None, []
+    for pdf in batches:
+        rows = matrix(pdf)
+        keys = pdf[["block", "since", "last"]].to_numpy(dtype=np.int64)
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)]) if len(keys) else []
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if tuple(keys[start]) != key:
+                if held:
+                    yield key, _triangle(held)
+                key, held = tuple(keys[start]), []
+            held.append(rows[start:end])
+            if sum(map(len, held)) > 4 * rows.shape[1]:
+                held = [_triangle(held)]
+    if held:
+        yield key, _triangle(held)
+
+
+def _shrink(period: int, block: int):
+    """Replace the tickers of a partition by triangles."""
+
+    def matrix(pdf: pd.DataFrame) -> np.ndarray:
+        rows = np.zeros((len(pdf), period + block))
+        if len(pdf):
+            days = np.concatenate(pdf["days"].to_numpy())
+            row = np.repeat(np.arange(len(pdf)), pdf["days"].map(len))
+            first = np.repeat(pdf["block"].to_numpy() * block - period, pdf["days"].map(len))
+            rows[row, days - first] = np.concatenate(pdf["rets"].to_numpy())
+        return rows
+
+    def shrink(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (number, since, last), triangle in _factors(batches, matrix):
+            yield pd.DataFrame({"block": number, "since": since, "last": last, "row": list(triangle)})
+
+    return shrink
+
+
+def _distance(rows: np.ndarray, rcond: float) -> float:
+    """Squared Mahalanobis distance of the last column from the others."""
+    n = rows.shape[1] - 1
+    if not len(rows) or n < 2:
+        return 0.0
+    centred = rows - rows[:, :n].mean(axis=1, keepdims=True)
+    u, s, _ = np.linalg.svd(centred[:, :n], full_matrices=False)
+    kept = s * s > rcond * s[0] * s[0]
+    return float((n - 1) * np.sum((u[:, kept].T @ centred[:, n] / s[kept]) ** 2))
+
+
+def _solve_blocks(period: int, block: int, rcond: float):
+    """Distances of a block's dates from the triangles of its tickers."""
+
+    def matrix(pdf: pd.DataFrame) -> np.ndarray:
+        return np.vstack(pdf["row"].to_numpy()) if len(pdf) else np.zeros((0, period + block))
+
+    def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, parts in groupby(_factors(batches, matrix), key=lambda part: part[0][0]):
+            waiting = list(parts)
+            last = waiting[0][0][2]
+            eligible = np.zeros((0, period + block))
+            dates = range(max(number * block, period), last + 1)
+            found = []
+            for date in dates:
+                while waiting and waiting[0][0][1] <= date:
+                    eligible = _triangle([eligible, waiting.pop(0)[1]])
+                first = date - number * block
+                trim = min(max(period + 1 - date, 0), period)
+                found.append(_distance(eligible[:, first + trim : first + period + 1], rcond))
+            yield pd.DataFrame({"ordinal": np.array(dates, dtype=np.int64), "raw": np.array(found, dtype=float)})
 
     return solve
 
@@ -179,17 +229,35 @@ def raw_turbulence(
 
     A return at ordinal ``j`` is needed by dates ``j .. j + period``, so it is
     sent to blocks ``floor(j / block) .. floor((j + period) / block)``; blocks
-    ending before ``max(period, from_ordinal)`` are not built. Dates of the
-    first built block before ``from_ordinal`` are solved too.
+    ending before ``max(period, from_ordinal)`` or before the ticker is
+    eligible are not built. Dates of the first built block before
+    ``from_ordinal`` are solved too.
     """
     first = max(period, from_ordinal)
-    r = returns.where(F.col("ret").isNotNull() & (F.col("ordinal") >= F.lit(first // block * block - period)))
-    r = r.select("ticker", "ordinal", "ret")
+    listed = F.min("ordinal").over(Window.partitionBy("ticker"))
+    start = F.when(listed == 0, F.lit(period)).otherwise(listed + F.lit(period + 1)).cast("long")
+    r = returns.select("ticker", "ordinal", "ret", start.alias("start"))
+    r = r.where(F.col("ret").isNotNull() & (F.col("ordinal") >= F.lit(first // block * block - period)))
     lo = F.floor(F.col("ordinal") / block)
     hi = F.floor((F.col("ordinal") + period) / block)
-    copies = r.withColumn("block", F.explode(F.sequence(lo, hi))).where(F.col("block") * block + block - 1 >= first)
-    schema = T.StructType([T.StructField("ordinal", T.LongType()), T.StructField("raw", T.DoubleType())])
-    return copies.groupBy("block").applyInPandas(_block_solver(period, block, rcond), schema)
+    copies = r.withColumn("block", F.explode(F.sequence(lo, hi)))
+    copies = copies.where(F.col("block") * block + block - 1 >= F.greatest(F.lit(first), F.col("start")))
+    since = F.greatest(F.col("start"), F.col("block") * block)
+    vectors = copies.groupBy("block", since.alias("since"), "ticker").agg(
+        F.max("ordinal").alias("last"), F.collect_list("ordinal").alias("days"), F.collect_list("ret").alias("rets")
+    )
+    # Every ticker's returns reach the calendar's end, so those of a block share their last date.
+    # A block past the end has histories but no dates.
+    vectors = vectors.where(F.col("last") >= F.col("since")).drop("ticker")
+    order = ["block", "since", "last"]
+    triangles = vectors.sortWithinPartitions(*order).mapInPandas(
+        _shrink(period, block), "block long, since long, last long, row array<double>"
+    )
+    return (
+        triangles.repartition("block")
+        .sortWithinPartitions(*order)
+        .mapInPandas(_solve_blocks(period, block, rcond), "ordinal long, raw double")
+    )
 
 
 def gate(raw: DataFrame, calendar: DataFrame, period: int = TURBULENCE_PERIOD, warmup: int = WARMUP_POSITIVES) -> DataFrame:
