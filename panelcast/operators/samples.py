@@ -17,6 +17,10 @@ from panelcast.operators.bars import normalize_symbol
 from panelcast.spec import BENCHMARK, CONTEXT_LENGTH, PREDICTION_LENGTH
 
 
+#: Parts that each series' samples are dealt into when they meet runs: every run uses the benchmark.
+SERIES_PARTS = 32
+
+
 def _series() -> Window:
     return Window.partitionBy("ticker").orderBy("trade_date")
 
@@ -93,7 +97,10 @@ def split_samples(samples: DataFrame, runs: DataFrame, symbols: DataFrame) -> Da
     ``overlap`` mode every sample. An overlap holdout sample is in both splits.
     """
     settings = run_settings(runs).select("run_id", "cutoff", "mode")
-    tagged = samples.join(symbols, "ticker").join(settings, "run_id")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SERIES_PARTS - 1)))
+    users = symbols.join(settings, "run_id").withColumn("part", parts)
+    dealt = samples.withColumn("part", F.pmod("time_idx", F.lit(SERIES_PARTS)).cast("int"))
+    tagged = dealt.join(users, ["ticker", "part"]).drop("part")
     holdout = F.col("first_target_date") >= F.col("cutoff")
     train = (F.col("mode") == "overlap") | (F.col("last_target_date") < F.col("cutoff"))
     splits = F.filter(
@@ -110,12 +117,23 @@ def boundary_index(clean: DataFrame, runs: DataFrame, symbols: DataFrame) -> Dat
     series ends before the cutoff.
     """
     positioned = clean.select("ticker", "trade_date", (F.row_number().over(_series()) - 1).cast("long").alias("pos"))
-    settings = run_settings(runs).select("run_id", "cutoff")
-    joined = positioned.join(symbols, "ticker").join(settings, "run_id")
-    after = F.when(F.col("trade_date") >= F.col("cutoff"), F.struct("pos", "trade_date"))
+    wanted = symbols.join(run_settings(runs).select("run_id", "cutoff"), "run_id")
+    # Cutoffs take their place among the series' bars, after those of the same date; the latest bar before one, from the end, is its boundary.
+    cutoffs = wanted.select("ticker", F.col("cutoff").alias("trade_date")).distinct()
+    from_end = Window.partitionBy("ticker").orderBy(F.desc("trade_date"), F.col("pos").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    bar = F.when(F.col("pos").isNotNull(), F.struct("pos", "trade_date"))
+    found = positioned.unionByName(cutoffs, allowMissingColumns=True).select(
+        F.col("ticker").alias("series"),
+        F.col("trade_date").alias("at"),
+        "pos",
+        F.when(F.col("trade_date").isNotNull(), F.last(bar, ignorenulls=True).over(from_end)).alias("b"),
+        F.count("pos").over(Window.partitionBy("ticker")).alias("bars"),
+    )
+    found = found.where("pos IS NULL AND bars > 0")
     return (
-        joined.groupBy("run_id", "ticker")
-        .agg(F.min(after).alias("b"))
+        wanted.join(found, (F.col("ticker") == F.col("series")) & F.col("cutoff").eqNullSafe(F.col("at")))
+        .groupBy("run_id", "ticker")
+        .agg(F.min("b").alias("b"))
         .select("run_id", "ticker", F.col("b.pos").alias("boundary_idx"), F.col("b.trade_date").alias("boundary_date"))
     )
 
@@ -123,11 +141,9 @@ def boundary_index(clean: DataFrame, runs: DataFrame, symbols: DataFrame) -> Dat
 def cutoff_presence(good: DataFrame, runs: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per run: how many of its symbols have a good bar on the cutoff date."""
     settings = run_settings(runs).select("run_id", "cutoff")
+    wanted = symbols.join(settings, "run_id").select("run_id", "ticker", F.col("cutoff").alias("trade_date"))
     on_cutoff = (
-        good.select("ticker", "trade_date")
-        .join(symbols, "ticker")
-        .join(settings, "run_id")
-        .where(F.col("trade_date") == F.col("cutoff"))
+        wanted.join(good.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_semi")
         .groupBy("run_id")
         .agg(F.countDistinct("ticker").alias("n"))
     )

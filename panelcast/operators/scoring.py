@@ -70,7 +70,7 @@ def align(forecasts: DataFrame, actuals: DataFrame, mode: str = "horizon") -> Da
 
     ``horizon``: ``y_h`` is the close ``h`` positions after the origin, and a
     forecast missing any of them is dropped. ``origin``: every ``y_h`` is the
-    origin day's close, as in the original scoring script.
+    origin day's close, so all horizons are scored against one price.
     """
     j = forecasts.join(actuals, ["ticker", "time_idx"], "inner")
     if mode == "horizon":
