@@ -109,6 +109,39 @@ def horizon_means(aligned: DataFrame) -> DataFrame:
     )
 
 
+def trend_skill(aligned: DataFrame) -> DataFrame:
+    """Per run: ``n_forecasts``, ``hit_rate``, ``n_dates`` and ``rank_corr``.
+
+    A hit has the sign of the actual trend; actual trends of 0 are not counted.
+    ``rank_corr`` is the mean over dates of the rank correlation between
+    predicted and actual trends of the run's symbols, where both differ.
+    """
+    last = PREDICTION_LENGTH - 1
+    trends = aligned.select(
+        "run_id", "trade_date", (F.col(f"h{last}") - F.col("h0")).alias("predicted"), (F.col(f"y{last}") - F.col("y0")).alias("actual")
+    ).where("predicted IS NOT NULL")
+    hit = F.when(F.col("actual") != 0, (F.signum("predicted") == F.signum("actual")).cast("double"))
+
+    def mean_rank(c: str) -> Column:
+        day = Window.partitionBy("run_id", "trade_date")
+        return F.rank().over(day.orderBy(c)) + (F.count("*").over(Window.partitionBy("run_id", "trade_date", c)) - 1) / 2
+
+    ranked = trends.withColumns({"hit": hit, "by_predicted": mean_rank("predicted"), "by_actual": mean_rank("actual")})
+    differ = (F.min("predicted") < F.max("predicted")) & (F.min("actual") < F.max("actual"))
+    days = ranked.groupBy("run_id", "trade_date").agg(
+        F.count("*").alias("n"),
+        F.count("hit").alias("moved"),
+        F.sum("hit").alias("hits"),
+        F.when(differ, F.corr("by_predicted", "by_actual")).alias("correlation"),
+    )
+    return days.groupBy("run_id").agg(
+        F.sum("n").alias("n_forecasts"),
+        F.try_divide(F.sum("hits"), F.sum("moved")).alias("hit_rate"),
+        F.count("correlation").alias("n_dates"),
+        F.avg("correlation").alias("rank_corr"),
+    )
+
+
 def summarize(means: DataFrame) -> DataFrame:
     """Per run and ticker: means of the per-forecast scores, ranked by predicted trend."""
     agg = means.groupBy("run_id", "ticker").agg(

@@ -152,6 +152,26 @@ SELECT r.run_id, r.mode, r.status, CAST(r.cutoff AS DATE) AS cutoff, o.pinball,
 FROM backtest_runs r JOIN overall o USING (run_id) LEFT JOIN pmae m USING (run_id)
 """
 
+TREND_SKILL_SQL = f"""
+WITH {_ALIGNED_SQL.strip()},
+t AS (SELECT run_id, trade_date, h4 - h0 AS p, y4 - y0 AS a FROM aligned WHERE h4 - h0 IS NOT NULL),
+ranked AS (
+    SELECT *,
+        rank() OVER (PARTITION BY run_id, trade_date ORDER BY p) + count(*) OVER (PARTITION BY run_id, trade_date, p) / 2.0 AS rp,
+        rank() OVER (PARTITION BY run_id, trade_date ORDER BY a) + count(*) OVER (PARTITION BY run_id, trade_date, a) / 2.0 AS ra
+    FROM t
+),
+dated AS (
+    SELECT run_id, trade_date, corr(rp, ra) AS c FROM ranked
+    GROUP BY run_id, trade_date HAVING min(p) < max(p) AND min(a) < max(a)
+),
+per_run AS (SELECT run_id, count(*) AS n, avg(c) AS c FROM dated GROUP BY run_id)
+SELECT t.run_id, count(*) AS n_forecasts,
+    avg(CASE WHEN a <> 0 THEN CAST(sign(p) = sign(a) AS INTEGER) END) AS hit_rate,
+    coalesce(any_value(n), 0) AS n_dates, any_value(c) AS rank_corr
+FROM t LEFT JOIN per_run USING (run_id) GROUP BY t.run_id
+"""
+
 INGEST_PREDICTIONS_SQL = f"""
 WITH {_ACTUALS_SQL.strip()},
 {_FORECASTS_SQL},
@@ -315,6 +335,11 @@ def top_trend_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trend_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how well predicted trends foretold the direction and the order of the trends that followed."""
+    return SC.trend_skill(_aligned(spark, data_dir))
+
+
 def _terms(spark: SparkSession, data_dir: str, point_only: bool = False) -> DataFrame:
     preds = _predictions(spark, data_dir)
     if point_only:

@@ -20,6 +20,7 @@ CASES = {
     "horizon_means": (P.horizon_means, P.HORIZON_MEANS_SQL),
     "evaluate_forecasts": (P.evaluate_forecasts, P.EVALUATE_FORECASTS_SQL),
     "top_trend_symbols": (P.top_trend_symbols, P.TOP_TREND_SYMBOLS_SQL),
+    "trend_skill": (P.trend_skill, P.TREND_SKILL_SQL),
     "pinball_loss": (P.pinball_loss, P.PINBALL_LOSS_SQL),
     "forecast_accuracy_by_horizon": (P.forecast_accuracy_by_horizon, P.FORECAST_ACCURACY_SQL),
     "quantile_coverage": (P.quantile_coverage, P.QUANTILE_COVERAGE_SQL),
