@@ -25,6 +25,22 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert (small == 1).mean() > 0.9
 
 
+def test_large_links_fill_few_shards(spark):
+    # 75 rows a shard: links of 1000, 100 and 60 rows among documents without links.
+    links = [1] * 1000 + [2] * 100 + [3] * 60 + [None] * 1840
+    docs = cut_lineage(spark.createDataFrame(list(enumerate(links)), "doc_id long, link long"))
+    got = sharding.even_shards(docs, 40).toPandas()
+    assert set(got.groupby("shard").size()) == {75}
+    assert got.groupby("link")["shard"].nunique().to_dict() == {1: 14, 2: 2, 3: 1}
+
+
+def test_links_stay_together_where_all_documents_have_copies(spark):
+    docs = cut_lineage(spark.createDataFrame([(k, k // 3) for k in range(3000)], "doc_id long, link long"))
+    got = sharding.even_shards(docs, 10).toPandas()
+    assert set(got.groupby("shard").size()) == {300} and not got.duplicated(["shard", "slot"]).any()
+    assert (got.groupby("link")["shard"].nunique() > 1).sum() <= 10
+
+
 def test_shards_of_few_rows_and_none(spark):
     schema = "doc_id long, link long"
     few = sharding.even_shards(cut_lineage(spark.createDataFrame([(1, 5), (1, 5), (None, 5)], schema)), 8).toPandas()
