@@ -26,13 +26,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id.
+    """One row of each group of near copies, that with the smallest doc_id.
 
-    Repeated rows of a doc_id are one document. Rows without a doc_id can't be compared and stay.
+    Rows with the same doc_id and different texts are different documents. Of
+    rows with the same doc_id and text, one stays. Rows without a doc_id can't
+    be compared and stay.
     """
-    groups = jaccard_join.join_documents(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    key = ["doc_id", "text_id"]
+    texts = jaccard_join.join_texts(docs).groupBy(*key).agg(F.first("group").alias("group"), F.count("*").alias("rows"))
+    texts = cut_lineage(texts, "texts")
+    first = texts.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct(*key)).alias("first"))
+    texts = texts.join(first, "group", "left").withColumn("stays", F.col("first").isNull() | (F.col("first") == F.struct(*key)))
+    docs = docs.select(*COLUMNS, jaccard_join.text_id().alias("text_id"))
+    single = docs.join(texts.where("NOT stays OR rows > 1").select(key), key, "left_anti")
+    repeated = docs.join(texts.where("stays AND rows > 1").select(key), key, "left_semi").dropDuplicates(key)
+    return single.unionByName(repeated).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrow import runs, whole_groups
@@ -61,7 +61,7 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's number of shingles and the id of its set; then how many sets have a shingle, if several here do."""
-    names = ["doc_id", "set_id", "n", "shingle"]
+    names = ["doc_id", "text_id", "set_id", "n", "shingle"]
     seen: dict[int, np.ndarray] = {}
     held = 0
 
@@ -69,7 +69,7 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counts = np.unique(np.concatenate([*seen.values(), np.empty(0, np.uint64)]), return_counts=True)
         values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
         none = pa.nulls(len(values), pa.int64())
-        return pa.record_batch([none, none, pa.array(counts, pa.int64()), pa.array(values)], names)
+        return pa.record_batch([none, none, none, pa.array(counts, pa.int64()), pa.array(values)], names)
 
     for batch in batches:
         ids, sizes = [], []
@@ -83,7 +83,7 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held > COUNTED_SHINGLES:
                 yield counted()
                 seen, held = {}, 0
-        yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(ids), pa.int64())], names)
+        yield pa.record_batch([batch.column("doc_id"), batch.column("text_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(ids), pa.int64())], names)
     yield counted()
 
 
@@ -169,7 +169,7 @@ def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
 def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each cell; rows come sorted by cell."""
     for cells in whole_groups(batches, "part"):
-        part, doc_id, set_id = (cells.column(c).to_numpy() for c in ("part", "doc_id", "set_id"))
+        part, set_id = (cells.column(c).to_numpy() for c in ("part", "set_id"))
         texts = cells.column("text").cast(pa.binary())
         a, b = [], []
         for start, end in zip(*runs(part), strict=True):
@@ -178,27 +178,42 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shingles = shingle_set(texts[k].as_py())
                 if _set_id(shingles) == set_id[k]:  # of rows with the same doc_id, the one that is meant
                     sets.append(shingles)
-                    ids.append(doc_id[k])
+                    ids.append(set_id[k])
             for i, j in linked(sets):
                 a.append(ids[i])
                 b.append(ids[j])
         yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def text_id() -> Column:
+    """Tells apart the texts of rows with the same doc_id."""
+    return F.xxhash64("text")
+
+
 def join_documents(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
 
     The component is the smallest doc_id that links reach. Null and wordless
     texts have no shingles and no links. Rows with a null doc_id are left out.
     """
+    return join_texts(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def join_texts(docs: DataFrame) -> DataFrame:
+    """As ``join_documents``, with the row's ``text_id`` and its ``group``.
+
+    Rows are in the same group if links join their texts, whatever their
+    doc_ids. Texts without shingles have none.
+    """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    told = cut_lineage(docs.mapInArrow(_describe, "doc_id long, set_id long, n long, shingle long"), "sets")
+    told = docs.withColumn("text_id", text_id()).mapInArrow(_describe, "doc_id long, text_id long, set_id long, n long, shingle long")
+    told = cut_lineage(told, "sets")
     counts = told.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= LONG_LIST)
     longest = counts.orderBy(F.desc("n"), "shingle").limit(LONG_LISTS).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
     long_lists = spark.sparkContext.broadcast(np.sort(longest.view(np.uint64)).tobytes())
 
-    described = told.where("shingle IS NULL").select("doc_id", "set_id", "n")
+    described = told.where("shingle IS NULL").select("doc_id", "text_id", "set_id", "n")
     # A stored table, so that joins with it can split a class with very many copies.
     classes = cut_lineage(described.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "classes")
     postings = docs.mapInArrow(_postings(long_lists), "shingle long, set_id long, n int, place int")
@@ -214,9 +229,17 @@ def join_documents(docs: DataFrame) -> DataFrame:
     cells = docs.join(parts, "doc_id").select(F.explode("parts").alias("part"), "doc_id", "set_id", "text")
     links = cells.repartition("part").sortWithinPartitions("part").mapInArrow(_search, "a long, b long")
 
-    joined = components(links)
+    joined = components(links).withColumnRenamed("node", "set_id").join(classes, "set_id")
+    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    joined = joined.join(least, "component").select("set_id", "component", "component_id")
     return (
         described.join(classes, "set_id", "left")
-        .join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+        .join(joined, "set_id", "left")
+        .select(
+            "doc_id",
+            "text_id",
+            F.col("n").alias("n_shingles"),
+            F.coalesce("component_id", "first_id", "doc_id").alias("component_id"),
+            F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("group"),
+        )
     )

@@ -136,6 +136,15 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert range_join.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_near_copies_with_repeated_ids(spark):
+    # Made-up texts: 5 stands for two documents, one of them a copy of 1; 7 is there twice, and 8 is a copy of 9's first text.
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(1, one), (5, one + " more"), (5, two), (7, three), (7, three), (8, four), (9, four), (9, two + " more"), (10, None), (10, None), (None, one)]
+    docs = spark.createDataFrame([(k, text, "en", "web", 1) for k, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (5, two), (7, three), (8, four), (10, None), (None, one)], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_tiny):
     docs = spark.read.parquet(f"{sf_tiny}/documents.parquet")
     kept = docs
