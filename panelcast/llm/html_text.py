@@ -19,20 +19,25 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
-NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(hidden|collapse|visible|initial)", re.I)
 
 #: Elements without an end tag, with text that holds no tags, and that are never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head title script style template noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+HIDDEN = frozenset("head title script style template noscript iframe noembed noframes datalist object audio video canvas".split())
+
+#: Drawings and formulas, and what they hold besides the text that is shown.
+FOREIGN = ("svg", "math")
+FOREIGN_HIDDEN = frozenset("annotation annotation-xml defs desc metadata".split())
 
 #: Elements with a blank line around them, and those that only start a new line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr".split())
-OWN_LINE = frozenset("html body div section article aside header footer nav main address form fieldset li dt dd tr caption figcaption details summary option legend center".split())
+OWN_LINE = frozenset("html body div section article aside header footer nav main address form fieldset li dt dd tr caption figcaption details summary option legend center text".split())
 
 #: What a start tag ends if it is still open, and the elements it doesn't look beyond.
 ENDS = {
-    **dict.fromkeys((APART | OWN_LINE) - {"li", "dt", "dd", "tr", "caption", "option"}, (frozenset({"p"}), frozenset("table td th button object".split()))),
+    **dict.fromkeys((APART | OWN_LINE) - {"li", "dt", "dd", "tr", "caption", "option", "text"}, (frozenset({"p"}), frozenset("table td th button object".split()))),
     "li": (frozenset({"li", "p"}), frozenset("ul ol table td th".split())),
     "dt": (frozenset({"dt", "dd", "p"}), frozenset({"dl", "table"})),
     "dd": (frozenset({"dt", "dd", "p"}), frozenset({"dl", "table"})),
@@ -51,6 +56,7 @@ class Element:
     tag: str
     hidden: bool = False
     start: int = 1
+    visible: bool | None = None  # None: as the element around it
     children: list[Element | str] = field(default_factory=list)
 
 
@@ -87,10 +93,19 @@ def parse(page: str) -> Element:
                     if path[i].tag in ended:
                         place = i
                 close(place)
-            hidden = tag in HIDDEN or "hidden" in given or bool(NOT_SHOWN.search(given.get("style", ""))) or (tag == "dialog" and "open" not in given)
+            foreign = tag in FOREIGN or any(is_open[t] for t in FOREIGN)
+            style = given.get("style", "")
+            if foreign:
+                style = f"display:{given.get('display', '')};visibility:{given.get('visibility', '')};{style}"
+            hidden = tag in HIDDEN or "hidden" in given or bool(NOT_SHOWN.search(style)) or (tag == "dialog" and "open" not in given) or (foreign and tag in FOREIGN_HIDDEN)
+            visibility = VISIBILITY.findall(style)
             start = int(given["start"]) if tag == "ol" and given.get("start", "").isdecimal() else 1
-            element = Element(tag, hidden, start)
+            element = Element(tag, hidden, start, visibility[-1].lower() in ("visible", "initial") if visibility else None)
+            if tag == "tspan" and not given.keys().isdisjoint(("x", "y", "dy")):
+                path[-1].children.append(" ")  # it stands apart from the text before it
             path[-1].children.append(element)
+            if foreign and match[3].endswith("/"):
+                continue
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
                 stop = end.start() if end else len(page)
@@ -148,11 +163,13 @@ def lay_out(page: str) -> str:
     tables: list[list[list[list[str]]]] = []
     numbers: list[int | None] = []
     pre = 0
-    todo: list[tuple[Element | str, bool]] = [(parse(page), False)]
+    todo: list[tuple[Element | str, bool, bool]] = [(parse(page), False, True)]
     while todo:
-        node, over = todo.pop()
+        node, over, visible = todo.pop()
         now = out[-1]
         if isinstance(node, str):
+            if not visible:
+                continue
             if pre:
                 *whole, now.line = (now.line + node).split("\n")
                 for line in whole:
@@ -164,6 +181,9 @@ def lay_out(page: str) -> str:
         if not over:
             if node.hidden:
                 continue
+            visible = visible if node.visible is None else node.visible
+            if not visible and tag in ("br", "hr"):
+                continue
             if tag == "br":
                 now.put(now.line.rstrip(" "))
                 now.line = ""
@@ -181,7 +201,7 @@ def lay_out(page: str) -> str:
                 if numbers and numbers[-1] is not None:
                     numbers[-1] += 1
                 now.indent.append(" " * len(mark))
-                now.mark = mark
+                now.mark = mark if visible else ""
             elif tag in ("dd", "blockquote"):
                 now.indent.append("    ")
             elif tag == "table":
@@ -191,8 +211,8 @@ def lay_out(page: str) -> str:
             elif tag == "hr":
                 now.put("---")
             pre += tag == "pre"
-            todo.append((node, True))
-            todo.extend((child, False) for child in reversed(node.children))
+            todo.append((node, True, visible))
+            todo.extend((child, False, visible) for child in reversed(node.children))
             continue
         if tag in ("td", "th") and tables:
             now.end_line()

@@ -105,6 +105,22 @@ def test_page_layout(spark):
     assert got == {1: want, 2: "", 3: "", 4: "deep", 5: "a < b"}
 
 
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ("<p>So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> holds", "So x=2 holds"),
+        ("<p>Sales<svg><title>no</title><defs><text>no</text></defs><desc/><rect/><text>May</text><text>June<tspan dy=9>July</tspan></text></svg>", "Sales\nMay\nJune July"),
+        ("<svg><text visibility=hidden>no</text><g display=none><text>no</text></g></svg>end", "end"),
+        ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p><br>no</div>", "yes"),
+        ("<div style='display:none'>no<p style='visibility:visible'>no</p></div>end", "end"),
+        ("<p style='backface-visibility:hidden'>yes", "yes"),
+        ("<desc>yes</desc>", "yes"),
+    ],
+)
+def test_formulas_drawings_and_visibility(page, want):
+    assert html_text.lay_out(page) == want
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
