@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import scoring as SC
 from panelcast.operators.samples import run_settings
 from panelcast.plans.bars import CLEAN_BARS_SQL, nan_sql, raw_bars
+from panelcast.session import cut_lineage
 from panelcast.sources.tables import read_table
 from panelcast.spec import POINT_QUANTILE
 
@@ -389,14 +390,23 @@ def skill_vs_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs ranked by overall pinball loss, with point MAE and settings."""
+    """Runs ranked by overall pinball loss, with point MAE and settings.
+
+    Runs are dealt to ranges of the loss and numbered within each, so no task
+    sorts all of them.
+    """
     t = _terms(spark, data_dir)
     overall = _pinball(t).groupBy("run_id").agg(F.avg("pinball").alias("pinball"))
     pmae = t.where(F.col("quantile") == POINT_QUANTILE).groupBy("run_id").agg(F.avg(F.abs(F.col("y") - F.col("f"))).alias("mae"))
     runs = run_settings(read_table(spark, data_dir, "backtest_runs")).select("run_id", "mode", "status", "cutoff")
     j = runs.join(overall, "run_id").join(pmae, "run_id", "left")
-    w = Window.orderBy(F.asc("pinball"), F.asc("run_id"))
-    return j.select("run_id", "mode", "status", "cutoff", "pinball", "mae", F.row_number().over(w).cast("long").alias("rank"))
+    order = ["pinball", "run_id"]
+    # Stored, so that every later step sees the same ranges.
+    runs = cut_lineage(j.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.groupBy("range").agg(F.count("*").alias("n")).select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return runs.join(starts, "range").select("run_id", "mode", "status", "cutoff", "pinball", "mae", rank.alias("rank"))
 
 
 def error_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

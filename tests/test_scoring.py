@@ -37,6 +37,18 @@ def test_matches_sql(spark, data_root, name, sf):
     assert_same(job(spark, d), duck(d), sql, rel=1e-6, abs_=1e-6)
 
 
+def test_leaderboard_sorts_runs_in_ranges(spark, sf_small):
+    plan = P.run_leaderboard(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Window [" in line and "pinball" in line]
+    assert sorts and all("windowspecdefinition(range" in line for line in sorts)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that few runs make several ranges
+    try:
+        rows = P.run_leaderboard(spark, sf_small).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["rank"] for r in sorted(rows, key=lambda r: (r["pinball"], r["run_id"]))] == list(range(1, len(rows) + 1))
+
+
 def test_error_percentiles_rank_bound(spark, sf_small):
     con = duck(sf_small)
     errs = con.execute(
