@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, html_text, jaccard_join, mixing, range_join, sharding, toxicity
+from panelcast.llm import bpe, filter_audit, hard_negatives, html_text, jaccard_join, mixing, range_join, repeats, sharding, toxicity
 from panelcast.session import cut_lineage
 
 SHARDS = 40
@@ -69,3 +69,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of all pages, laid out."""
     return html_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of 35 words or more that are there twice, as counts and a digest."""
+    kept = repeats.without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hard negatives of every hundredth vector, for each of its five nearest ones of the same label.
+
+    Components are whole numbers, 256 to one. Every seventh vector has a wrong
+    label, as mined labels do, so that its near ones count as negatives.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.where(sound).select("vec_id", label.alias("label"), scaled.alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from all documents, by language, order and step."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit(filter_audit.judged(docs, labels), filter_audit.FILTERS)
