@@ -30,10 +30,12 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import calendar as C
+from panelcast.session import cut_lineage
 from panelcast.spec import TURBULENCE_PERIOD
 
 # Singular values of the covariance below this fraction of the largest are ignored.
@@ -183,15 +185,20 @@ def _shrink(period: int, block: int):
     return shrink
 
 
-def _distance(rows: np.ndarray, rcond: float) -> float:
-    """Squared Mahalanobis distance of the last column from the others."""
+def _distance(rows: np.ndarray, rcond: float) -> tuple[float, np.ndarray]:
+    """Squared Mahalanobis distance of the last column from the others, and their weights in it.
+
+    A ticker's entry in the inverse covariance times the deviation is the sum of
+    its centred returns times these weights of the dates.
+    """
     n = rows.shape[1] - 1
     if not len(rows) or n < 2:
-        return 0.0
+        return 0.0, np.zeros(n)
     centred = rows - rows[:, :n].mean(axis=1, keepdims=True)
-    u, s, _ = np.linalg.svd(centred[:, :n], full_matrices=False)
+    u, s, vt = np.linalg.svd(centred[:, :n], full_matrices=False)
     kept = s * s > rcond * s[0] * s[0]
-    return float((n - 1) * np.sum((u[:, kept].T @ centred[:, n] / s[kept]) ** 2))
+    along = u[:, kept].T @ centred[:, n] / s[kept]
+    return float((n - 1) * np.sum(along**2)), (n - 1) * (along / s[kept] ** 2) @ vt[kept]
 
 
 def _solve_blocks(period: int, block: int, rcond: float):
@@ -213,7 +220,8 @@ def _solve_blocks(period: int, block: int, rcond: float):
                 first = date - number * block
                 trim = min(max(period + 1 - date, 0), period)
                 found.append(_distance(eligible[:, first + trim : first + period + 1], rcond))
-            yield pd.DataFrame({"ordinal": np.array(dates, dtype=np.int64), "raw": np.array(found, dtype=float)})
+            raw, weights = np.array([f[0] for f in found], dtype=float), [f[1] for f in found]
+            yield pd.DataFrame({"ordinal": np.array(dates, dtype=np.int64), "raw": raw, "weights": weights})
 
     return solve
 
@@ -225,7 +233,9 @@ def raw_turbulence(
     rcond: float = PINV_RCOND,
     from_ordinal: int = 0,
 ) -> DataFrame:
-    """Ungated distance per ordinal ``i >= max(period, from_ordinal)``, by block: ``(ordinal, raw)``.
+    """Ungated distance per ordinal ``i >= max(period, from_ordinal)``, by block: ``(ordinal, raw, weights)``.
+
+    ``weights`` has one value for each date of the history (see ``contributions``).
 
     A return at ordinal ``j`` is needed by dates ``j .. j + period``, so it is
     sent to blocks ``floor(j / block) .. floor((j + period) / block)``; blocks
@@ -256,7 +266,7 @@ def raw_turbulence(
     return (
         triangles.repartition("block")
         .sortWithinPartitions(*order)
-        .mapInPandas(_solve_blocks(period, block, rcond), "ordinal long, raw double")
+        .mapInPandas(_solve_blocks(period, block, rcond), "ordinal long, raw double, weights array<double>")
     )
 
 
@@ -282,6 +292,60 @@ def market_turbulence(clean: DataFrame, period: int = TURBULENCE_PERIOD, block:
     return gate(raw_turbulence(rets, period, block), cal, period)
 
 
+def _share_out(dates: np.ndarray, weights: np.ndarray, period: int):
+    """Deviation and contribution of each ticker on the given ``dates``, from its returns in date order."""
+
+    def share_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ticker, first, returns in zip(*(batch.column(c) for c in ("ticker", "first", "returns")), strict=True):
+                known, start = returns.values.to_numpy(), first.as_py()  # the first return's date
+                since = start + period if start > 1 else period
+                mine = dates >= since
+                if not mine.any():
+                    continue
+                at = dates[mine] - start
+                past = np.lib.stride_tricks.sliding_window_view(known, period)[at - period]
+                mean = past.mean(axis=1)
+                centred = np.where((past == past[:, :1]).all(axis=1)[:, None], 0.0, past - mean[:, None])
+                deviation = known[at] - mean
+                weight = np.einsum("dp,dp->d", centred, weights[mine])
+                columns = [pa.array([ticker.as_py()] * len(at)), pa.array(dates[mine]), pa.array(deviation), pa.array(deviation * weight)]
+                yield pa.record_batch(columns, ["ticker", "ordinal", "deviation", "contribution"])
+
+    return share_out
+
+
+def contributions(clean: DataFrame, period: int = TURBULENCE_PERIOD, block: int = 64) -> DataFrame:
+    """What each eligible ticker adds to the turbulence of each date on which it is positive.
+
+    A ticker's contribution is its deviation from its mean times its entry ``w``
+    in the pseudo-inverse covariance times all deviations. That vector lies in the
+    span of the history's dates, so ``w`` is the sum of the ticker's centred
+    returns times one weight per date, and no ticker-by-ticker matrix is formed.
+    The weights of all dates together are as large as ``period`` calendars, and
+    every task gets them. Output: ``trade_date, ticker, deviation, contribution,
+    share``; a date's contributions add up to its turbulence.
+    """
+    spark = clean.sparkSession
+    calendar = C.trading_calendar(clean)
+    returns = cut_lineage(C.calendar_returns(clean, calendar), "returns")
+    raw = cut_lineage(raw_turbulence(returns, period, block), "turbulence")
+    calendar = cut_lineage(calendar, "calendar")
+    index = gate(raw, calendar, period).where("turbulence > 0").join(calendar, "trade_date")
+    index = index.join(raw.select("ordinal", "weights"), "ordinal").orderBy("ordinal").select("ordinal", "trade_date", "turbulence", "weights")
+    solved = index.toPandas()
+    dates = solved["ordinal"].to_numpy(np.int64)
+    weights = np.stack(solved["weights"]) if len(solved) else np.zeros((0, period))
+    by_day = F.sort_array(F.collect_list(F.struct("ordinal", "ret")))
+    series = returns.where("ret IS NOT NULL").groupBy("ticker").agg(by_day.alias("days"))
+    series = series.select("ticker", F.col("days")[0]["ordinal"].alias("first"), F.col("days.ret").alias("returns"))
+    shared = series.mapInArrow(_share_out(dates, weights, period), "ticker string, ordinal long, deviation double, contribution double")
+    totals = spark.createDataFrame(solved[["ordinal", "trade_date", "turbulence"]], "ordinal long, trade_date date, turbulence double")
+    return shared.join(F.broadcast(totals), "ordinal").select(
+        "trade_date", "ticker", "deviation", "contribution", (F.col("contribution") / F.col("turbulence")).alias("share")
+    )
+
+
 def stress_days(turbulence: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` dates of highest turbulence, ties to the earlier date, ranked from 1."""
     top = turbulence.orderBy(F.desc("turbulence"), F.asc("trade_date")).limit(k)

@@ -93,6 +93,54 @@ def test_gaps_late_listing_and_singular(spark):
         assert v == pytest.approx(want[o], rel=1e-7, abs=1e-9)
 
 
+def _expected_shares(panel, period: int) -> dict[tuple, tuple]:
+    """By date ordinal and symbol: deviation and contribution, with the covariance matrix and its pseudo-inverse."""
+    rets = C.calendar_returns(panel, C.trading_calendar(panel)).toPandas()
+    wide = rets.pivot(index="ordinal", columns="ticker", values="ret")
+    found = {}
+    for today in range(period + 1, len(wide)):
+        past = wide.loc[today - period : today - 1].dropna(axis=1)
+        change = wide.loc[today, past.columns] - past.mean()
+        weight = np.linalg.pinv(np.atleast_2d(np.cov(past.to_numpy(), rowvar=False)), rcond=1e-13) @ change
+        found |= {(today, t): (change[t], change[t] * w) for t, w in zip(past.columns, weight)}
+    return found
+
+
+def test_contributions_match_pseudo_inverse(spark):
+    rng = np.random.default_rng(11)
+    n = 50
+
+    def prices(scale: float, length: int = n) -> list[float]:
+        return list(50 * np.exp(np.cumsum(rng.normal(0, scale, length))))
+
+    series = {
+        "A": prices(0.02),
+        "C": [None] * 15 + prices(0.03, n - 15),  # late listing
+        "D": [c if i % 7 else None for i, c in enumerate(prices(0.01))],  # gaps
+        "STILL": [9.0] * 45 + prices(0.01, n - 45),  # no returns for a long time
+    } | {f"M{k}": prices(0.02) for k in range(9)}  # more symbols than history dates in the end
+    series["B"] = list(series["A"])
+    panel = _panel(spark, series)
+    dates = {r["trade_date"]: r["ordinal"] for r in C.trading_calendar(panel).collect()}
+    index = {dates[r["trade_date"]]: r["turbulence"] for r in TU.market_turbulence(panel, period=10, block=4).collect()}
+    want = {k: v for k, v in _expected_shares(panel, 10).items() if index[k[0]] > 0}
+    got = {(dates[r["trade_date"]], r["ticker"]): r for r in TU.contributions(panel, period=10, block=4).collect()}
+    assert got.keys() == want.keys() and len(got) > 300
+    for key, r in got.items():
+        assert (r["deviation"], r["contribution"]) == pytest.approx(want[key], rel=1e-6, abs=1e-7 * index[key[0]])
+        assert r["share"] == pytest.approx(r["contribution"] / index[key[0]])
+    assert all(got[day, "A"]["contribution"] == got[day, "B"]["contribution"] for day, t in got if t == "A")
+    assert all(r["contribution"] == 0 for (day, t), r in got.items() if t == "STILL" and day <= 45)
+
+
+def test_contributions_add_up_on_table(spark, sf_small):
+    found = R.turbulence_contributions(spark, sf_small).groupBy("trade_date").agg({"contribution": "sum", "share": "sum", "ticker": "count"}).toPandas()
+    index = R.market_turbulence(spark, sf_small).where("turbulence > 0").toPandas()
+    both = found.merge(index, on="trade_date")
+    assert len(both) == len(index) == len(found)
+    assert np.allclose(both["sum(contribution)"], both["turbulence"], rtol=1e-6) and np.allclose(both["sum(share)"], 1, rtol=1e-6)
+
+
 def test_matches_numpy_on_table(spark, sf_small):
     clean = PB.clean_bars(spark, sf_small)
     cal = C.trading_calendar(clean)
