@@ -6,6 +6,7 @@ import glob
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import bars as PB
@@ -71,3 +72,42 @@ def test_backtest_job_writes_model_forecasts_and_history(spark, sf_tiny, scratch
     ).where("not present").collect()}
     assert errors == absent
     assert not errors & {r.run_id for r in fc.select("run_id").distinct().collect()}
+
+
+def test_stopped_backtest_resumes(spark, sf_tiny, scratch, monkeypatch):
+    worked, fit = [], PF.QF.fit_quantile
+
+    def fit_some(data, linear):
+        runs = {r["run_id"] for r in data["runs"].select("run_id").collect()}
+        if len(worked) == 1:
+            worked.append(None)
+            raise KeyboardInterrupt
+        worked.append(runs)
+        return fit(data, linear)
+
+    monkeypatch.setattr(PF.QF, "fit_quantile", fit_some)
+    with pytest.raises(KeyboardInterrupt):
+        PF.run_backtest(spark, sf_tiny, scratch, runs_at_once=1)
+    paths = PF.run_backtest(spark, sf_tiny, scratch)
+    first, _, rest = worked
+    assert first and rest and not first & rest
+    found = spark.read.parquet(paths["forecasts"])
+    assert {r[0] for r in found.select("run_id").distinct().collect()} == first | rest
+    assert spark.read.parquet(paths["finished"]).where("digest IS NOT NULL").count() == len(first | rest)
+
+    # Nothing is left to do, until a run's settings change.
+    PF.run_backtest(spark, sf_tiny, scratch)
+    assert len(worked) == 3
+    read, changed = PF.read_table, max(rest)
+    slower = F.when(F.col("run_id") == changed, F.col("learning_rate") / 2).otherwise(F.col("learning_rate"))
+    monkeypatch.setattr(PF, "read_table", lambda s, d, name: read(s, d, name).withColumn("learning_rate", slower) if name == "backtest_runs" else read(s, d, name))
+    PF.run_backtest(spark, sf_tiny, scratch)
+    assert worked[3:] == [{changed}]
+    again = spark.read.parquet(paths["forecasts"])
+    assert again.count() == again.select("run_id", "ticker", "time_idx", "quantile").distinct().count()
+
+
+def test_forecasters_leave_nothing_cached(spark, sf_tiny):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    PF.predict_quantiles(spark, sf_tiny).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
