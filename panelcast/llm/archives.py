@@ -89,7 +89,7 @@ def _read(spark: SparkSession, path: str, rows, names: list[str], types: list[pa
                 if held:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(parse, schema)
 
 
@@ -152,7 +152,6 @@ def to_warc(records: DataFrame, order: Column) -> DataFrame:
     return rows.select(fields.alias("fields"), block.alias("block"))
 
 
-
 def write_warc(records: DataFrame, path: str) -> None:
     """Write WARC records to compressed files in a new folder.
 

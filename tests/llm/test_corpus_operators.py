@@ -80,7 +80,7 @@ def test_arc_files_become_warc_records(spark, scratch):
         data += b"filedesc://x.arc 0.0.0.0 20010203040506 text/plain%s %d\n%s\n" % (more, len(start), start)
         for url, block in some:
             data += b"%s 192.0.2.7 20010203040506 text/html%s %d\n%s\n" % (url, more, len(block), block)
-    with open(f"{scratch}/part-0.arc", "wb") as file:
+    with open(f"{scratch}/crawl-2001.arc", "wb") as file:
         file.write(data)
     read = archives.read_arc(spark, scratch)
     number = F.coalesce(F.regexp_extract(F.col("block").cast("string"), r"X-Number: (\d+)", 1).try_cast("long"), F.lit(0))
