@@ -141,6 +141,8 @@ def test_backtest_law_on_table(spark, sf_small):
         e = F.col("y") - F.col(col)
         return F.avg(F.greatest(F.col("quantile") * e, (F.col("quantile") - 1) * e))
 
-    r = terms.agg(pin("f").alias("model"), pin("last").alias("last"), F.min("f").alias("lo")).first()
-    assert r.lo > 0
-    assert r.model <= r.last
+    assert terms.agg(F.min("f")).first()[0] > 0
+    below = F.avg((F.col("y") <= F.col("f")).cast("int"))
+    for r in terms.groupBy("quantile").agg(pin("f").alias("model"), pin("last").alias("last"), below.alias("below")).collect():
+        assert r["model"] <= r["last"] * (1.005 if r["quantile"] == 0.5 else 0.9)
+        assert abs(r["below"] - r["quantile"]) < 0.05

@@ -63,7 +63,7 @@ def test_backtest_job_writes_model_forecasts_and_history(spark, sf_tiny, scratch
     hist = spark.read.parquet(paths["history"])
     assert hist.count() == hist.select("run_id", "epoch").distinct().count() > 0
     w = spark.read.parquet(f"{paths['model']}/quantile_weights")
-    assert w.where(F.size("w") == 44).count() == w.count() > 0
+    assert w.where(F.size("w") == PF.FC.N_FEATURES).count() == w.count() > 0
     errors = {r.run_id for r in spark.read.parquet(paths["errors"]).collect()}
     absent = {r.run_id for r in PF.S.cutoff_presence(
         PB.B.good_bars(PB.raw_bars(spark, sf_tiny)),
