@@ -86,6 +86,31 @@ def align(forecasts: DataFrame, actuals: DataFrame, mode: str = "horizon") -> Da
     return out.where(complete)
 
 
+def align_by_shared_index(forecasts: DataFrame, actuals: DataFrame, runs: DataFrame) -> DataFrame:
+    """Point forecasts by the rules of scripts that forget that each symbol has its own positions.
+
+    A run's holdout starts, for all its symbols, at the position that the cutoff
+    date has in the series of its first symbol with that date. A forecast's
+    position stands for every date that any of the run's symbols has there, so
+    one forecast can meet several dates. It is scored against its symbol's close
+    on each, the same for all horizons, except on the latest date of the run.
+    Runs without a bar on their cutoff date are left out.
+    """
+    symbols = forecasts.select("run_id", "ticker").distinct()
+    cutoffs = runs.select("run_id", F.to_date("cutoff").alias("trade_date"))
+    at_cutoff = symbols.join(cutoffs, "run_id").join(actuals.select("ticker", "trade_date", "time_idx"), ["ticker", "trade_date"])
+    boundary = at_cutoff.groupBy("run_id").agg(F.min_by("time_idx", "ticker").alias("boundary"))
+    held_out = forecasts.join(boundary, "run_id").where("time_idx >= boundary").drop("boundary")
+    # Joined by symbol and position: the benchmark is in every run, but no position of it is needed more than once by each.
+    wanted = held_out.select("run_id", "time_idx").distinct().join(symbols, "run_id")
+    dates = wanted.join(actuals.select("ticker", "time_idx", "trade_date"), ["ticker", "time_idx"]).select("run_id", "time_idx", "trade_date").distinct()
+    latest = dates.groupBy("run_id").agg(F.max("trade_date").alias("latest"))
+    pairs = held_out.join(dates.join(latest, "run_id").where("trade_date < latest").drop("latest"), ["run_id", "time_idx"])
+    closes = actuals.where("close IS NOT NULL").select("ticker", "trade_date", "close")
+    found = pairs.join(closes, ["ticker", "trade_date"])
+    return found.select(*forecasts.columns, "trade_date", *[F.col("close").alias(f"y{h}") for h in range(PREDICTION_LENGTH)])
+
+
 def horizon_errors(aligned: DataFrame) -> DataFrame:
     """Absolute and percentage error of every horizon against its own actual."""
     hs = range(PREDICTION_LENGTH)

@@ -73,10 +73,10 @@ WITH {_ALIGNED_SQL.strip()}, {_MEANS_SQL.strip()}
 SELECT * FROM means
 """
 
-_SUMMARY_SQL = f"""
-{_ALIGNED_SQL.strip()}, {_MEANS_SQL.strip()},
+# Means of each symbol's scores, ranked by predicted trend.
+_RANKED_SQL = """
 agg AS (
-    SELECT run_id, ticker, avg(average_predicted_price) AS average_predicted_price,
+    SELECT run_id, ticker, count(*) AS n, avg(average_predicted_price) AS average_predicted_price,
         avg(predicted_trend) AS predicted_trend, avg(mae) AS mae, avg(mape) AS mape, avg(actual_price) AS actual_price
     FROM means GROUP BY run_id, ticker
 ),
@@ -88,8 +88,38 @@ summary AS (
 )
 """
 
+_SUMMARY_SQL = f"{_ALIGNED_SQL.strip()}, {_MEANS_SQL.strip()}, {_RANKED_SQL.strip()}"
+
 EVALUATE_FORECASTS_SQL = f"WITH {_SUMMARY_SQL.strip()} SELECT * FROM summary"
 
+# Scored with one boundary for all symbols of a run, dates looked up by position alone, and one close for all horizons.
+LITERAL_SUMMARY_SQL = f"""
+WITH {_ACTUALS_SQL.strip()},
+{_FORECASTS_SQL},
+point AS (SELECT * FROM fc WHERE quantile = {POINT_QUANTILE}),
+members AS (SELECT DISTINCT run_id, ticker FROM point),
+boundary AS (
+    SELECT run_id, arg_min(a.time_idx, ticker) AS boundary
+    FROM members JOIN backtest_runs r USING (run_id) JOIN act a USING (ticker)
+    WHERE a.trade_date = CAST(r.cutoff AS DATE) GROUP BY run_id
+),
+held_out AS (SELECT p.* FROM point p JOIN boundary USING (run_id) WHERE time_idx >= boundary),
+dates AS (
+    SELECT DISTINCT h.run_id, h.time_idx, a.trade_date
+    FROM (SELECT DISTINCT run_id, time_idx FROM held_out) h JOIN members m USING (run_id)
+    JOIN act a ON a.ticker = m.ticker AND a.time_idx = h.time_idx
+),
+aligned AS (
+    SELECT h.*, {", ".join(f"a.close AS y{h}" for h in _H)}
+    FROM held_out h JOIN dates d USING (run_id, time_idx)
+    JOIN act a ON a.ticker = h.ticker AND a.trade_date = d.trade_date
+    WHERE a.close IS NOT NULL AND d.trade_date < (SELECT max(x.trade_date) FROM dates x WHERE x.run_id = h.run_id)
+),
+{_MEANS_SQL.strip()}, {_RANKED_SQL.strip()}
+SELECT run_id, ticker, s.rank, agg.n AS n_pairs, s.average_predicted_price, s.predicted_trend, s.mae, s.mape, s.actual_price, s.predicted_price
+FROM summary s JOIN agg USING (run_id, ticker)
+"""
+
 TOP_TREND_SYMBOLS_SQL = f"""
 WITH {_SUMMARY_SQL.strip()}
 SELECT run_id, rank, ticker, predicted_trend, average_predicted_price, mae, mape, actual_price, predicted_price
@@ -313,6 +343,17 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str, align: str = "horizon
     return SC.summarize(SC.horizon_means(_aligned(spark, data_dir, align)))
 
 
+def literal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and symbol, the summary by the rules of ``align_by_shared_index``, to compare with those published under them."""
+    forecasts = SC.point_forecasts(_predictions(spark, data_dir))
+    pairs = SC.align_by_shared_index(forecasts, _actuals(spark, data_dir), read_table(spark, data_dir, "backtest_runs"))
+    means = SC.horizon_means(pairs)
+    counts = means.groupBy("run_id", "ticker").agg(F.count("*").alias("n_pairs"))
+    return SC.summarize(means).join(counts, ["run_id", "ticker"]).select(
+        "run_id", "ticker", "rank", "n_pairs", "average_predicted_price", "predicted_trend", "mae", "mape", "actual_price", "predicted_price"
+    )
+
+
 def write_summaries(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write each run's summary as one CSV file with a header, rows in rank order."""
     path = f"{out_dir.rstrip('/')}/summaries"

@@ -65,7 +65,12 @@ def planted(spark):
 def test_beats_last_value_on_planted_signal(spark, planted):
     data, model = planted
     hold = FC.holdout(data)
-    pred = FC.predict(model, hold).where(F.col("quantile") == 0.5)
+    trained, _ = QF.fit_quantile(data, model)
+    for pred in (FC.predict(model, hold), QF.predict(trained, hold)):
+        _assert_beats_last_value(pred.where(F.col("quantile") == 0.5), hold)
+
+
+def _assert_beats_last_value(pred, hold):
     j = pred.join(hold.select("run_id", "ticker", "time_idx", "history", "target"), ["run_id", "ticker", "time_idx"])
     pairs = j.select(
         F.posexplode(F.arrays_zip(F.array("h0", "h1", "h2", "h3", "h4").alias("f"), F.col("target").alias("y"))).alias("h", "p"),
@@ -146,3 +151,13 @@ def test_backtest_law_on_table(spark, sf_small):
     for r in terms.groupBy("quantile").agg(pin("f").alias("model"), pin("last").alias("last"), below.alias("below")).collect():
         assert r["model"] <= r["last"] * (1.005 if r["quantile"] == 0.5 else 0.9)
         assert abs(r["below"] - r["quantile"]) < 0.05
+
+
+def test_models_are_compared_on_the_same_samples(spark, sf_tiny):
+    rows = PF.backtest_model_comparison(spark, sf_tiny).toPandas()
+    counts = FC.holdout(PF.inputs(spark, sf_tiny)).groupBy("run_id").count().toPandas().set_index("run_id")["count"]
+    assert dict(zip(rows["run_id"], rows["n_samples"])) == counts.to_dict() and len(rows)
+    assert np.allclose(rows["pinball_last"], rows["mae_last"] / 2) and (rows.drop(columns="run_id") >= 0).all(axis=None)
+    mean = {c: np.average(rows[c], weights=rows["n_samples"]) for c in rows if c.startswith(("pinball", "mae"))}
+    assert mean["pinball_trained"] <= min(mean["pinball_last"], mean["pinball_linear"])
+    assert mean["mae_trained"] <= 1.005 * mean["mae_last"]

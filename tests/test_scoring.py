@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.operators import scoring as SC
 from panelcast.plans import scoring as P
 from tests.oracle import assert_same, duck
 
@@ -19,6 +21,7 @@ CASES = {
     "horizon_errors": (P.horizon_errors, P.HORIZON_ERRORS_SQL),
     "horizon_means": (P.horizon_means, P.HORIZON_MEANS_SQL),
     "evaluate_forecasts": (P.evaluate_forecasts, P.EVALUATE_FORECASTS_SQL),
+    "literal_summary": (P.literal_summary, P.LITERAL_SUMMARY_SQL),
     "top_trend_symbols": (P.top_trend_symbols, P.TOP_TREND_SYMBOLS_SQL),
     "trend_skill": (P.trend_skill, P.TREND_SKILL_SQL),
     "pinball_loss": (P.pinball_loss, P.PINBALL_LOSS_SQL),
@@ -67,3 +70,16 @@ def test_error_percentiles_rank_bound(spark, sf_small):
             ranks = [i + 1 for i, x in enumerate(e) if x == v]
             assert ranks, "percentile is not one of the errors"
             assert min(abs(k - exact) for k in ranks) <= 0.01 * n
+
+
+def test_shared_index_by_hand(spark):
+    """Made-up case: LATE lacks the first date, so its positions are one behind, and a position stands for two dates."""
+    day = "2024-01-0{}".format
+    early = [("EARLY", day(k + 1), k, 10.0 + k) for k in range(6)]
+    late = [("LATE", day(k + 2), k, 20.0 + k) for k in range(5)]
+    actuals = spark.createDataFrame([*early, *late], "ticker string, trade_date string, time_idx long, close double").withColumn("trade_date", F.to_date("trade_date"))
+    forecasts = spark.createDataFrame([(1, t, k, *[float(k)] * 5) for t in ("EARLY", "LATE") for k in (1, 2, 3)], "run_id long, ticker string, time_idx long, h0 double, h1 double, h2 double, h3 double, h4 double")
+    runs = spark.createDataFrame([(1, day(3)), (2, day(3))], "run_id long, cutoff string")
+    got = {(r["ticker"], r["time_idx"], r["trade_date"].day, r["y0"], r["y4"]) for r in SC.align_by_shared_index(forecasts, actuals, runs).collect()}
+    # The cutoff is EARLY's position 2. Positions 2 and 3 are 3, 4 and 4, 5 January; the 5th is the latest date.
+    assert got == {("EARLY", 2, 3, 12.0, 12.0), ("EARLY", 2, 4, 13.0, 13.0), ("EARLY", 3, 4, 13.0, 13.0), ("LATE", 2, 3, 21.0, 21.0), ("LATE", 2, 4, 22.0, 22.0), ("LATE", 3, 4, 22.0, 22.0)}
