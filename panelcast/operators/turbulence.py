@@ -80,65 +80,6 @@ def eligible_series(returns: DataFrame, period: int = TURBULENCE_PERIOD) -> Data
     )
 
 
-def rolling_covariance(returns: DataFrame, period: int = TURBULENCE_PERIOD) -> DataFrame:
-    """Per date, trailing means and sample covariance of every pair of eligible tickers.
-
-    Pairs meet by an equi-join on the calendar ordinal (the output is
-    quadratic in tickers per date by definition). Window sums over each
-    pair's rows, which are contiguous in ordinal, give the history moments
-    as differences of running sums, so each row costs O(1) instead of a
-    re-aggregation of its whole frame.
-    """
-    r = returns.select("ticker", "ordinal", "ret")
-    a = r.select(F.col("ticker").alias("ticker_a"), "ordinal", F.col("ret").alias("ra"))
-    b = r.select(F.col("ticker").alias("ticker_b"), "ordinal", F.col("ret").alias("rb"))
-    pairs = a.join(b, "ordinal").where(F.col("ticker_a") <= F.col("ticker_b"))
-    both = F.col("ra").isNotNull() & F.col("rb").isNotNull()
-    pairs = pairs.select(
-        "ticker_a",
-        "ticker_b",
-        "ordinal",
-        F.when(both, F.col("ra")).otherwise(0.0).alias("xa"),
-        F.when(both, F.col("rb")).otherwise(0.0).alias("xb"),
-        F.when(both, F.col("ra") * F.col("rb")).otherwise(0.0).alias("xab"),
-        both.cast("long").alias("xn"),
-    )
-    w = Window.partitionBy("ticker_a", "ticker_b").orderBy("ordinal")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    cum = pairs.select(
-        "ticker_a",
-        "ticker_b",
-        "ordinal",
-        *[F.sum(c).over(run).alias(f"c_{c}") for c in ("xa", "xb", "xab", "xn")],
-    )
-    hist = {}
-    for c in ("xa", "xb", "xab", "xn"):
-        upto_prev = F.coalesce(F.lag(f"c_{c}", 1).over(w), F.lit(0))
-        before_start = F.coalesce(F.lag(f"c_{c}", period + 1).over(w), F.lit(0))
-        hist[c] = upto_prev - before_start
-    moments = cum.select("ticker_a", "ticker_b", "ordinal", *[v.alias(k) for k, v in hist.items()])
-    n = F.col("xn").cast("double")
-    cov = (F.col("xab") - F.col("xa") * F.col("xb") / n) / (n - 1)
-    stats = moments.where(F.col("ordinal") >= period).select(
-        "ticker_a",
-        "ticker_b",
-        "ordinal",
-        (F.col("xa") / n).alias("mean_a"),
-        (F.col("xb") / n).alias("mean_b"),
-        F.when(n > 1, cov).alias("covariance"),
-    )
-    elig = eligible_series(returns, period)
-    cal = returns.select("trade_date", "ordinal").distinct()
-    ea = elig.select("trade_date", F.col("ticker").alias("ticker_a"))
-    eb = elig.select("trade_date", F.col("ticker").alias("ticker_b"))
-    return (
-        stats.join(F.broadcast(cal), "ordinal")
-        .join(ea, ["trade_date", "ticker_a"], "left_semi")
-        .join(eb, ["trade_date", "ticker_b"], "left_semi")
-        .select("trade_date", "ticker_a", "ticker_b", "mean_a", "mean_b", "covariance")
-    )
-
-
 def _triangle(rows: list[np.ndarray]) -> np.ndarray:
     """At most as many rows as columns that have the same inner products of columns as ``rows``."""
     stacked = np.vstack(rows)
@@ -166,20 +107,28 @@ def _factors(
         yield key, _triangle(held)
 
 
+def _matrix(pdf: pd.DataFrame, period: int, block: int) -> np.ndarray:
+    """Returns of the tickers in ``pdf``, one row each, from ``period`` dates before their block to its end."""
+    rows = np.zeros((len(pdf), period + block))
+    if len(pdf):
+        days = np.concatenate(pdf["days"].to_numpy())
+        row = np.repeat(np.arange(len(pdf)), pdf["days"].map(len))
+        first = np.repeat(pdf["block"].to_numpy() * block - period, pdf["days"].map(len))
+        rows[row, days - first] = np.concatenate(pdf["rets"].to_numpy())
+    return rows
+
+
+def _history(date: int, number: int, period: int, block: int) -> slice:
+    """The columns of a block's matrix that hold the history of ``date``."""
+    first = date - number * block
+    return slice(first + min(max(period + 1 - date, 0), period), first + period)
+
+
 def _shrink(period: int, block: int):
     """Replace the tickers of a partition by triangles."""
 
-    def matrix(pdf: pd.DataFrame) -> np.ndarray:
-        rows = np.zeros((len(pdf), period + block))
-        if len(pdf):
-            days = np.concatenate(pdf["days"].to_numpy())
-            row = np.repeat(np.arange(len(pdf)), pdf["days"].map(len))
-            first = np.repeat(pdf["block"].to_numpy() * block - period, pdf["days"].map(len))
-            rows[row, days - first] = np.concatenate(pdf["rets"].to_numpy())
-        return rows
-
     def shrink(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for (number, since, last), triangle in _factors(batches, matrix):
+        for (number, since, last), triangle in _factors(batches, lambda pdf: _matrix(pdf, period, block)):
             yield pd.DataFrame({"block": number, "since": since, "last": last, "row": list(triangle)})
 
     return shrink
@@ -217,33 +166,22 @@ def _solve_blocks(period: int, block: int, rcond: float):
             for date in dates:
                 while waiting and waiting[0][0][1] <= date:
                     eligible = _triangle([eligible, waiting.pop(0)[1]])
-                first = date - number * block
-                trim = min(max(period + 1 - date, 0), period)
-                found.append(_distance(eligible[:, first + trim : first + period + 1], rcond))
+                past = _history(date, number, period, block)
+                found.append(_distance(eligible[:, past.start : past.stop + 1], rcond))
             raw, weights = np.array([f[0] for f in found], dtype=float), [f[1] for f in found]
             yield pd.DataFrame({"ordinal": np.array(dates, dtype=np.int64), "raw": raw, "weights": weights})
 
     return solve
 
 
-def raw_turbulence(
-    returns: DataFrame,
-    period: int = TURBULENCE_PERIOD,
-    block: int = 64,
-    rcond: float = PINV_RCOND,
-    from_ordinal: int = 0,
-) -> DataFrame:
-    """Ungated distance per ordinal ``i >= max(period, from_ordinal)``, by block: ``(ordinal, raw, weights)``.
-
-    ``weights`` has one value for each date of the history (see ``contributions``).
+def _by_block(returns: DataFrame, period: int, block: int, first: int) -> DataFrame:
+    """Each ticker's returns that the dates of a block need, for the blocks with dates from ``first`` on.
 
     A return at ordinal ``j`` is needed by dates ``j .. j + period``, so it is
-    sent to blocks ``floor(j / block) .. floor((j + period) / block)``; blocks
-    ending before ``max(period, from_ordinal)`` or before the ticker is
-    eligible are not built. Dates of the first built block before
-    ``from_ordinal`` are solved too.
+    sent to blocks ``floor(j / block) .. floor((j + period) / block)``. Output:
+    ``block, since, ticker, last, days, rets``, with the first date of the block
+    on which the ticker is eligible, and the block's last date.
     """
-    first = max(period, from_ordinal)
     listed = F.min("ordinal").over(Window.partitionBy("ticker"))
     start = F.when(listed == 0, F.lit(period)).otherwise(listed + F.lit(period + 1)).cast("long")
     r = returns.select("ticker", "ordinal", "ret", start.alias("start"))
@@ -258,7 +196,22 @@ def raw_turbulence(
     )
     # Every ticker's returns reach the calendar's end, so those of a block share their last date.
     # A block past the end has histories but no dates.
-    vectors = vectors.where(F.col("last") >= F.col("since")).drop("ticker")
+    return vectors.where(F.col("last") >= F.col("since"))
+
+
+def raw_turbulence(
+    returns: DataFrame,
+    period: int = TURBULENCE_PERIOD,
+    block: int = 64,
+    rcond: float = PINV_RCOND,
+    from_ordinal: int = 0,
+) -> DataFrame:
+    """Ungated distance per ordinal ``i >= max(period, from_ordinal)``, by block: ``(ordinal, raw, weights)``.
+
+    ``weights`` has one value for each date of the history (see ``contributions``).
+    Dates of the first block before ``from_ordinal`` are solved too.
+    """
+    vectors = _by_block(returns, period, block, max(period, from_ordinal)).drop("ticker")
     order = ["block", "since", "last"]
     triangles = vectors.sortWithinPartitions(*order).mapInPandas(
         _shrink(period, block), "block long, since long, last long, row array<double>"
@@ -270,6 +223,48 @@ def raw_turbulence(
     )
 
 
+def _covariances(period: int, block: int):
+    """Means and covariances of the pairs between two groups of tickers, on each date of a block."""
+
+    def pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ticker", ignore_index=True)
+        returns, number = _matrix(pdf, period, block), int(pdf["block"].iloc[0])
+        tickers, since, group = (pdf[c].to_numpy() for c in ("ticker", "since", "own"))
+        across = group[:, None] != group if pdf["left"].iloc[0] != pdf["right"].iloc[0] else np.ones((len(pdf), len(pdf)), dtype=bool)
+        wanted = np.triu(across)
+        found = []
+        for date in range(max(number * block, period), int(pdf["last"].iloc[0]) + 1):
+            past = returns[:, _history(date, number, period, block)]
+            mean = past.mean(axis=1)
+            centred = past - mean[:, None]
+            a, b = np.nonzero(wanted & (since[:, None] <= date) & (since <= date))
+            degrees = past.shape[1] - 1
+            covariance = (centred @ centred.T)[a, b] / degrees if degrees else np.full(len(a), np.nan)
+            found.append(pd.DataFrame({"ordinal": date, "ticker_a": tickers[a], "ticker_b": tickers[b], "mean_a": mean[a], "mean_b": mean[b], "covariance": covariance}))
+        return pd.concat(found)
+
+    return pairs
+
+
+def rolling_covariance(returns: DataFrame, period: int = TURBULENCE_PERIOD, block: int = 32, tickers: int = 64) -> DataFrame:
+    """Per date, trailing means and sample covariance of every pair of eligible tickers.
+
+    Tickers are dealt into groups of about ``tickers``. Each task takes two
+    groups and a block of dates, centres their histories and multiplies them as
+    matrices. The output is quadratic in tickers per date by definition; the
+    memory of a task does not depend on their number.
+    """
+    calendar = returns.select("trade_date", "ordinal").distinct()
+    groups = max(1, -(-returns.select("ticker").distinct().count() // tickers))
+    own = F.pmod(F.xxhash64("ticker"), F.lit(groups)).cast("int")
+    dealt = _by_block(returns, period, block, period).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    dealt = dealt.withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("other")
+    found = dealt.groupBy("block", "left", "right").applyInPandas(
+        _covariances(period, block), "ordinal long, ticker_a string, ticker_b string, mean_a double, mean_b double, covariance double"
+    )
+    return found.join(F.broadcast(calendar), "ordinal").select("trade_date", "ticker_a", "ticker_b", "mean_a", "mean_b", F.nanvl("covariance", F.lit(None)).alias("covariance"))
+
+
 def gate(raw: DataFrame, calendar: DataFrame, period: int = TURBULENCE_PERIOD, warmup: int = WARMUP_POSITIVES) -> DataFrame:
     """Per calendar date: 0 before ``period``, for non-positive or NaN values and
     for the first ``warmup`` positive ones; the raw value otherwise.

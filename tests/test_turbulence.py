@@ -106,6 +106,30 @@ def _expected_shares(panel, period: int) -> dict[tuple, tuple]:
     return found
 
 
+@pytest.mark.parametrize("tickers", [64, 3])
+def test_covariance_matches_numpy(spark, tickers):
+    rng = np.random.default_rng(2)
+    n, period = 40, 12
+    series = {f"T{k}": [None] * (k % 3 * 7) + list(20 * np.exp(np.cumsum(rng.normal(0, 10.0 ** -(k % 4 + 1), n - k % 3 * 7)))) for k in range(9)}
+    series["T0"][20] *= 1e6  # one extreme return, and the way back
+    panel = _panel(spark, series)
+    rets = C.calendar_returns(panel, C.trading_calendar(panel))
+    wide = rets.toPandas().pivot(index="trade_date", columns="ticker", values="ret")
+    got = {(r["trade_date"], r["ticker_a"], r["ticker_b"]): r for r in TU.rolling_covariance(rets, period, 8, tickers).collect()}
+    count = 0
+    for i in range(period + 1, n):
+        past = wide.iloc[i - period : i].dropna(axis=1)
+        covariance, mean = past.cov(), past.mean()
+        for a in past.columns:
+            for b in past.columns[past.columns >= a]:
+                r = got[wide.index[i], a, b]
+                size = np.sqrt(covariance.loc[a, a] * covariance.loc[b, b])
+                assert r["covariance"] == pytest.approx(covariance.loc[a, b], rel=1e-9, abs=1e-12 * size)
+                assert (r["mean_a"], r["mean_b"]) == pytest.approx((mean[a], mean[b]), rel=1e-9, abs=1e-15)
+                count += 1
+    assert count == sum(day > wide.index[period] for day, *_ in got) > 500
+
+
 def test_contributions_match_pseudo_inverse(spark):
     rng = np.random.default_rng(11)
     n = 50
