@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -50,6 +51,15 @@ ENDS = {
     "body": (frozenset({"head"}), frozenset()),
 }
 
+#: The widest and tallest that HTML lets a cell be.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+
+#: Tables within each other that are laid out in columns; the cells of deeper ones stand below each other.
+NESTED = 10
+
+#: Levels of lists and quotations that are indented; deeper ones stand below the last of these.
+INDENTED = 40
+
 
 @dataclass
 class Element:
@@ -57,20 +67,32 @@ class Element:
     hidden: bool = False
     start: int = 1
     visible: bool | None = None  # None: as the element around it
+    spans: tuple[int, int] = (1, 1)  # columns and rows of a cell
+    flat: bool = False  # part of a table that isn't laid out in columns
     children: list[Element | str] = field(default_factory=list)
 
 
+def _span(value: str | None, most: int, zero: int) -> int:
+    """How far a cell reaches; ``zero`` is what 0 stands for."""
+    value = (value or "1").strip()
+    return min(int(value[:9]), most) or zero if value.isascii() and value.isdecimal() else 1
+
+
 def parse(page: str) -> Element:
     """The tree of a page. End tags without a start tag are left out; what is open at the end is closed there."""
     root = Element("html")
     path, position = [root], 0
-    is_open: Counter[str] = Counter()
+    is_open: defaultdict[str, list[int]] = defaultdict(list)  # places in the path, by tag
+    last_end = page.rfind(">")
 
     def close(place: int) -> None:
         for element in path[place:]:
-            is_open[element.tag] -= 1
+            is_open[element.tag].pop()
         del path[place:]
 
+    def innermost(tags: Iterable[str]) -> int:
+        return max((is_open[t][-1] for t in tags if is_open[t]), default=0)
+
     while match := TOKEN.match(page, position):
         position = match.end()
         tag = match[2] and match[2].lower()
@@ -78,21 +100,15 @@ def parse(page: str) -> Element:
             if not match[0].startswith(("<!", "<?")):
                 path[-1].children.append(html.unescape(match[0]))
         elif match[1]:
-            if is_open[tag]:
-                place = next(i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag or path[i].tag == "table")
-                if path[place].tag == tag:  # an end tag within a table closes nothing outside it
-                    close(place)
+            place = innermost((tag,))
+            if place and place >= innermost(("table",)):  # an end tag within a table closes nothing outside it
+                close(place)
         else:
             given = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(match[3])} if match[3] else {}
             ended, beyond = ENDS.get(tag, (frozenset(), frozenset()))
             if any(is_open[t] for t in ended):
-                place = len(path)
-                for i in range(len(path) - 1, 0, -1):
-                    if path[i].tag in beyond:
-                        break
-                    if path[i].tag in ended:
-                        place = i
-                close(place)
+                barrier = innermost(beyond)
+                close(min((is_open[t][k] for t in ended if (k := bisect_right(is_open[t], barrier)) < len(is_open[t])), default=len(path)))
             foreign = tag in FOREIGN or any(is_open[t] for t in FOREIGN)
             style = given.get("style", "")
             if foreign:
@@ -101,6 +117,9 @@ def parse(page: str) -> Element:
             visibility = VISIBILITY.findall(style)
             start = int(given["start"]) if tag == "ol" and given.get("start", "").isdecimal() else 1
             element = Element(tag, hidden, start, visibility[-1].lower() in ("visible", "initial") if visibility else None)
+            element.flat = tag in ("table", "tr", "td", "th") and len(is_open["table"]) + (tag == "table") > NESTED
+            if tag in ("td", "th"):
+                element.spans = _span(given.get("colspan"), MOST_COLUMNS, 1), _span(given.get("rowspan"), MOST_ROWS, MOST_ROWS)
             if tag == "tspan" and not given.keys().isdisjoint(("x", "y", "dy")):
                 path[-1].children.append(" ")  # it stands apart from the text before it
             path[-1].children.append(element)
@@ -112,8 +131,11 @@ def parse(page: str) -> Element:
                 element.children.append(html.unescape(page[position:stop]) if tag in ("title", "textarea") else page[position:stop])
                 position = end.end() if end else len(page)
             elif tag not in VOID:
+                is_open[tag].append(len(path))
                 path.append(element)
-                is_open[tag] += 1
+        if position > last_end:  # no tag can end any more
+            path[-1].children.append(html.unescape(re.sub(r"<!.*", "", page[position:], flags=re.S)))
+            break
     return root
 
 
@@ -142,25 +164,66 @@ class Lines:
 
     def put(self, line: str) -> None:
         self.lines += [""] * (self.gap if self.lines else 0)
-        lead = "".join(self.indent)
+        lead = "".join(self.indent[:INDENTED])
         if self.mark:
             lead = lead[: len(lead) - len(self.mark)] + self.mark
         self.lines.append((lead + line).rstrip(" "))
         self.gap, self.mark = 0, ""
 
 
-def _table(rows: list[list[list[str]]]) -> Iterator[str]:
-    """A table's lines: columns as wide as their widest line, two spaces apart."""
-    widths = [max((len(line) for row in rows if len(row) > c for line in row[c]), default=0) for c in range(max(map(len, rows), default=0))]
+@dataclass
+class Cell:
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def _place(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """By row, the first column, the one after the last, and the lines of each cell, and of those that reach down into the row."""
+    placed, above = [], []  # above: first column, end, and how many more rows
     for row in rows:
-        for k in range(max((len(cell) for cell in row), default=0)):
-            yield "  ".join((cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths))
+        cells, column, below = [(start, end, []) for start, end, _ in above], 0, 0
+        above = [(start, end, more - 1) for start, end, more in above if more > 1]
+        taken = sorted(cells)
+        for cell in row:
+            while below < len(taken) and taken[below][0] <= column:
+                column, below = max(column, taken[below][1]), below + 1
+            cells.append((column, column + cell.columns, cell.lines))
+            if cell.rows > 1:
+                above.append((column, column + cell.columns, cell.rows - 1))
+            column += cell.columns
+        placed.append(sorted(cells, key=lambda cell: cell[:2]))
+    return placed
+
+
+def _table(rows: list[list[Cell]]) -> Iterator[str]:
+    """A table's lines: columns as wide as their widest line, two spaces apart.
+
+    A cell over several columns is as wide as these together. One over several
+    rows is written in the first, and its place in the others stays empty.
+    """
+    placed = _place(rows)
+    starts = sorted({start for row in placed for start, *_ in row})
+    number = {start: k for k, start in enumerate(starts)}
+    offsets = [0] * (len(starts) + 1)  # where each column starts on the line
+    ending: dict[int, list[tuple[int, int]]] = {}
+    for start, end, lines in {(start, end, max(map(len, lines), default=0)) for row in placed for start, end, lines in row}:
+        ending.setdefault(bisect_right(starts, end - 1), []).append((number[start], lines))
+    for k in range(1, len(offsets)):
+        offsets[k] = max([offsets[k - 1] + 2, *(offsets[start] + width + 2 for start, width in ending.get(k, []))])
+    for row in placed:
+        for k in range(max((len(lines) for *_, lines in row), default=0)):
+            line = ""
+            for start, _, lines in row:
+                if k < len(lines):
+                    line = line.ljust(offsets[number[start]]) + lines[k]
+            yield line
 
 
 def lay_out(page: str) -> str:
     """All visible text of a page."""
     out: list[Lines] = [Lines()]
-    tables: list[list[list[list[str]]]] = []
+    tables: list[list[list[Cell]]] = []
     numbers: list[int | None] = []
     pre = 0
     todo: list[tuple[Element | str, bool, bool]] = [(parse(page), False, True)]
@@ -177,7 +240,7 @@ def lay_out(page: str) -> str:
             else:
                 now.text(node)
             continue
-        tag = node.tag
+        tag = "div" if node.flat else node.tag
         if not over:
             if node.hidden:
                 continue
@@ -217,7 +280,7 @@ def lay_out(page: str) -> str:
         if tag in ("td", "th") and tables:
             now.end_line()
             out.pop()
-            tables[-1][-1].append(now.lines)
+            tables[-1][-1].append(Cell(now.lines, *node.spans))
         elif tag in APART or tag in OWN_LINE:
             now.end_line()
         if tag == "table":

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,32 @@ def test_formulas_drawings_and_visibility(page, want):
     assert html_text.lay_out(page) == want
 
 
+def test_merged_cells_stay_aligned():
+    page = """<table><tr><th colspan=2>Name of the person<th>Age<tr><td>Ann<td>Lee<td>31
+        <tr><td rowspan=2>Bo<td>Ray<td>7<tr><td>Roy<td rowspan=0>8<tr><td>Cy<td>Fox<tr><td colspan="x">Di<td>Guy</table>"""
+    assert html_text.lay_out(page).split("\n") == [
+        "Name of the person  Age",
+        "Ann  Lee            31",
+        "Bo   Ray            7",
+        "     Roy            8",
+        "Cy   Fox",
+        "Di   Guy",
+    ]
+    assert html_text.lay_out("<table><tr><td colspan=1000>a<td>b</table>") == "a  b"
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<a " * 350_000, "<p><button>" + "<div>" * 200_000 + "x", "<ul><li>x" * 100_000, "<p><button>" + "</i><span>" * 100_000, "<table><tr><td>x" * 60_000, "<td rowspan=9>" * 70_000, "<!-- " * 200_000],
+    ids=lambda page: page[:12],
+)
+def test_long_malformed_pages(page):
+    """Made-up pages of a megabyte; a reading that looks back at each tag would take hours."""
+    start = time.process_time()
+    html_text.lay_out(page)
+    assert time.process_time() - start < 30
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
