@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import bars as B
 from panelcast.operators import calendar as C
+from panelcast.session import scratch_path
 from panelcast.sources.tables import read_table
 
 
@@ -168,8 +169,10 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean bars table, one row per ticker and trading day."""
-    return clean_bars(spark, data_dir).select(*B.CLEAN_COLUMNS)
+    """The clean bars table, one row per ticker and trading day, written beside the quarantine table and read back."""
+    path, _ = write_clean_bars(spark, data_dir, scratch_path(spark, "ingest"))
+    schema = clean_bars(spark, data_dir).select(*B.CLEAN_COLUMNS).schema
+    return spark.read.schema(schema).parquet(path).select(*B.CLEAN_COLUMNS)
 
 
 def write_clean_bars(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
@@ -187,7 +190,7 @@ def write_clean_bars(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[
         B.clean_bars(raw)
         .select(*B.CLEAN_COLUMNS)
         .withColumn("year", F.year("trade_date"))
-        .repartition("year")
+        .hint("rebalance", "year")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(clean_path)

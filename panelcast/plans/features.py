@@ -16,6 +16,7 @@ from panelcast.operators import calendar as C
 from panelcast.operators import indicators as I
 from panelcast.operators import turbulence as TU
 from panelcast.plans.bars import CLEAN_BARS_SQL, GOOD_BAR_SQL, raw_bars
+from panelcast.session import cut_lineage, scratch_path
 from panelcast.spec import INDICATOR_COLUMNS
 
 # Each series with its 0-based row, first differences and directional moves.
@@ -209,23 +210,27 @@ def features(clean: DataFrame, turbulence: DataFrame) -> DataFrame:
     )
 
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 16-column feature table: clean bars, eight indicators and turbulence."""
-    clean = _series(spark, data_dir)
+def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars, eight indicators and turbulence, in 16 columns."""
+    clean = cut_lineage(_series(spark, data_dir), "clean")
     return features(clean, TU.market_turbulence(clean))
 
 
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-column feature table, written by trading year and read back."""
+    table = all_features(spark, data_dir)
+    return spark.read.schema(table.schema).parquet(_write_by_year(table, scratch_path(spark, "features"))).select(table.columns)
+
+
+def _write_by_year(table: DataFrame, path: str) -> str:
+    years = table.withColumn("year", F.year("trade_date")).hint("rebalance", "year")
+    years.write.mode("overwrite").partitionBy("year").parquet(path)
+    return path
+
+
 def write_features(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the feature table (overwrite, partitioned by trading year); returns its path."""
-    path = f"{out_dir.rstrip('/')}/features"
-    (
-        build_features(spark, data_dir)
-        .withColumn("year", F.year("trade_date"))
-        .write.mode("overwrite")
-        .partitionBy("year")
-        .parquet(path)
-    )
-    return path
+    return _write_by_year(all_features(spark, data_dir), f"{out_dir.rstrip('/')}/features")
 
 
 def close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

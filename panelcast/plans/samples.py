@@ -12,7 +12,7 @@ from panelcast.operators import baselines
 from panelcast.operators import samples as S
 from panelcast.operators import scaling as SC
 from panelcast.plans.bars import CLEAN_BARS_SQL, GOOD_BAR_SQL, raw_bars
-from panelcast.plans.features import build_features
+from panelcast.plans.features import all_features
 from panelcast.sources.tables import read_table
 from panelcast.spec import BENCHMARK
 
@@ -171,7 +171,7 @@ def target_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariate_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the global z-score of each real covariate of the feature table."""
     runs, symbols = _runs(spark, data_dir)
-    return SC.covariate_stats(build_features(spark, data_dir), runs, symbols)
+    return SC.covariate_stats(all_features(spark, data_dir), runs, symbols)
 
 
 def ticker_codes(spark: SparkSession, data_dir: str) -> DataFrame:

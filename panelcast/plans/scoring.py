@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import scoring as SC
 from panelcast.operators.samples import run_settings
 from panelcast.plans.bars import CLEAN_BARS_SQL, nan_sql, raw_bars
-from panelcast.session import cut_lineage
+from panelcast.session import cut_lineage, scratch_path
 from panelcast.sources.tables import read_table
 from panelcast.spec import POINT_QUANTILE
 
@@ -282,8 +282,9 @@ def forecast_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast table: one row per run, ticker, origin and quantile."""
-    return SC.ingest(_predictions(spark, data_dir), raw_bars(spark, data_dir))
+    """The forecast table, one row per run, ticker, origin and quantile, written by run and read back."""
+    clean = SC.ingest(_predictions(spark, data_dir), raw_bars(spark, data_dir))
+    return spark.read.schema(clean.schema).parquet(write_predictions(spark, data_dir, scratch_path(spark, "ingest"))).select(clean.columns)
 
 
 def write_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -294,7 +295,7 @@ def write_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """
     path = f"{out_dir.rstrip('/')}/forecasts"
     (
-        ingest_predictions(spark, data_dir)
+        SC.ingest(_predictions(spark, data_dir), raw_bars(spark, data_dir))
         .repartition("run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

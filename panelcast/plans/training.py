@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import training as T
 from panelcast.plans.bars import nan_sql
+from panelcast.session import scratch_path
 from panelcast.sources.tables import read_table
 from panelcast.spec import TRAINING_METRICS
 
@@ -85,14 +86,15 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per run and epoch with losses, errors and learning rate."""
-    return T.history(_log(spark, data_dir))
+    """One row per run and epoch with losses, errors and learning rate, written by run and read back."""
+    history = T.history(_log(spark, data_dir))
+    return spark.read.schema(history.schema).parquet(write_training_history(spark, data_dir, scratch_path(spark, "history"))).select(history.columns)
 
 
 def write_training_history(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the training-history table (overwrite, partitioned by run); returns its path."""
     path = f"{out_dir.rstrip('/')}/training_history"
-    training_history(spark, data_dir).repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
+    T.history(_log(spark, data_dir)).repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
     return path
 
 
