@@ -4,7 +4,7 @@ A lexicon of abusive terms is learned from labelled documents: whole words, and
 stems that many endings follow. Its trie is intersected with the Levenshtein
 automaton of one edit, so one pass over a word's letters tells whether it is a
 term, a stem with any ending, or a misspelling of either. A hit counts as a
-quotation if its context window has it between quotation marks, and as
+quotation if its context window has the marks that open and close one around it, and as
 piled up if another hit is in the window. A logistic model weighs the hits.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,17 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.jaccard_join import join_documents
 from panelcast.session import cut_lineage
 
 #: The most labelled documents that the lexicon and the model are fitted on, taken by a hash of doc_id.
 FIT_ROWS = 20_000
 
-#: A term is in this many toxic documents and this share of them at least, so that no group of
-#: copies makes one, and so many times as often in toxic documents as in others.
-LEAST_DOCUMENTS = 5
-LEAST_SHARE = 0.02
+#: Tasks that split the texts of that sample into words.
+PARTS = 32
+
+#: A term is in this many toxic texts at least, near copies counted once, and so many times as
+#: often in toxic texts as in others. ``CHANCE`` bounds the odds that any candidate gets there by luck.
+LEAST_TEXTS = 5
 LEAST_RATIO = 20.0
-MOST_TERMS = 2000
+CHANCE = 0.01
 
 #: Letters of a stem, and the words that have to follow from it.
 STEM_LETTERS = (4, 7)
@@ -40,8 +44,14 @@ STEM_WORDS = 4
 EDITED_LETTERS = 5
 WINDOW = 8
 
-TOKEN = re.compile(r"[\w@$]+|[\"“”„«»]")
-QUOTES = frozenset("\"“”„«»")
+TOKEN = re.compile(r"[\w@$]+")
+
+#: A quotation within a line, from its opening mark to the next mark that closes it. An
+#: apostrophe within a word closes none.
+QUOTED = re.compile(
+    r"""(?<!\w)"(?=\S)[^"\n]*"(?!\w)|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»"""
+    r"""|(?<!\w)'(?=\w)(?:[^'\n]|(?<=\w)'(?=\w))*'(?!\w)|‘(?:[^‘’\n]|(?<=\w)’(?=\w))*’"""
+)
 
 
 class Lexicon:
@@ -113,9 +123,26 @@ class Lexicon:
         return min(stem, self._edits(nodes, stems=False))
 
 
+def _quoted(text: str, places: list[int]) -> set[int]:
+    """Those of the places (numbers of tokens, ascending) within a quotation whose marks are both in the window."""
+    marks = [m.span() for m in QUOTED.finditer(text)]
+    if not marks:
+        return set()
+    tokens = [m.span() for m in TOKEN.finditer(text)]
+    found = set()
+    for place in places:
+        k = bisect_right(marks, tokens[place]) - 1
+        # The text from the first to the last word of the window, and a mark at either side.
+        first, last = tokens[max(0, place - WINDOW)][0] - 1, tokens[min(len(tokens) - 1, place + WINDOW)][1] + 1
+        if k >= 0 and first <= marks[k][0] and tokens[place][1] <= marks[k][1] <= last + 1:
+            found.add(place)
+    return found
+
+
 def features(text: str, lexicon: Lexicon, known: dict[str, int]) -> list[float]:
     """Hits of a text: exact, misspelled, quoted, piled up, and exact ones by length."""
-    tokens = TOKEN.findall(text.lower())
+    lower = text.lower()
+    tokens = TOKEN.findall(lower)
     hits = []
     for place, token in enumerate(tokens):
         edits = known.get(token)
@@ -123,10 +150,10 @@ def features(text: str, lexicon: Lexicon, known: dict[str, int]) -> list[float]:
             edits = known[token] = lexicon.edits(token)
         if edits < 2:
             hits.append((place, edits))
+    in_quotation = _quoted(lower, [place for place, _ in hits]) if hits else set()
     exact = misspelled = quoted = piled = 0
     for k, (place, edits) in enumerate(hits):
-        before, after = tokens[max(0, place - WINDOW) : place], tokens[place + 1 : place + 1 + WINDOW]
-        if not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after):
+        if place in in_quotation:
             quoted += 1
         elif edits:
             misspelled += 1
@@ -167,21 +194,43 @@ def _scan(terms: list[str], weights: np.ndarray | None, name: str):
     return scan
 
 
+def _different(train: DataFrame) -> DataFrame:
+    """One text of each group of near copies and label, so that no group makes terms of its own words."""
+    texts = train.groupBy(F.xxhash64("text").alias("doc_id"), "text").agg(F.max("toxic").alias("toxic"))
+    texts = cut_lineage(texts, "texts")
+    groups = join_documents(texts).select("doc_id", "component_id").join(texts.select("doc_id", "toxic"), "doc_id")
+    kept = groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(kept.select("doc_id"), "doc_id", "left_semi")
+
+
 def _terms(train: DataFrame) -> list[str]:
-    """Words and stems that mark toxic documents."""
+    """Words and stems that mark toxic texts, fewer than the words of the sample that ``FIT_ROWS`` bounds."""
+    # Words take far more work than their texts' size suggests, so Spark would use too few tasks by itself.
+    texts = cut_lineage(_different(train).repartition(PARTS), "different")
     lower = F.lower(F.coalesce("text", F.lit("")))
-    found = F.array_distinct(F.regexp_extract_all(lower, F.lit(r"(\p{L}+)"), F.lit(1)))
-    words = train.select("toxic", F.explode(found).alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-    words = cut_lineage(words, "words")
+    found = F.regexp_extract_all(lower, F.lit(r"(\p{L}+)"), F.lit(1))
+    pairs = F.arrays_zip(found.alias("word"), F.concat(F.array(F.lit("")), found).alias("before"))
+    # Of the texts that have a word after the same other word, one counts: a shared passage makes no term either.
+    places = texts.select("doc_id", "toxic", F.inline(pairs)).where("word IS NOT NULL").groupBy("word", "before", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    used = places.select("word", "toxic", "doc_id").distinct()
+    words = used.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+    words = cut_lineage(words.repartition(PARTS), "words")
     least, most = STEM_LETTERS
     lengths = F.sequence(F.lit(least), F.least(F.lit(most), F.char_length("word")))
     stems = words.where(F.char_length("word") >= least).select(F.explode(F.transform(lengths, lambda n: F.concat(F.substring("word", F.lit(1), n), F.lit("*")))).alias("term"), "toxic", "all")
     stems = stems.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"), F.count_if(F.col("toxic") > 0).alias("words")).where(F.col("words") >= STEM_WORDS).drop("words")
-    counts = train.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
+    counts = texts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
     toxic, clean = counts["toxic"] or 0, counts["all"] - (counts["toxic"] or 0)
+    if not toxic or not clean:
+        return []
+    candidates = cut_lineage(words.withColumnRenamed("word", "term").unionByName(stems), "candidates")
     ratio = (F.col("toxic") / F.lit(toxic + 1)) / ((F.col("all") - F.col("toxic") + 0.5) / F.lit(clean + 1))
-    chosen = words.withColumnRenamed("word", "term").unionByName(stems).where((F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO))
-    terms = [r["term"] for r in chosen.orderBy(F.desc("toxic"), "term").limit(MOST_TERMS).select("term").collect()]
+    # Chernoff's bound on the chance that so many of a term's texts are toxic if it has no bearing on that.
+    part = lambda n, share: F.when(n > 0, n * F.ln(n / F.col("all") / F.lit(share))).otherwise(0.0)
+    evidence = part(F.col("toxic"), toxic / counts["all"]) + part(F.col("all") - F.col("toxic"), clean / counts["all"])
+    needed = math.log(max(candidates.count(), 1) / CHANCE)
+    chosen = candidates.where((F.col("toxic") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO) & (evidence >= needed))
+    terms = [r["term"] for r in chosen.select("term").collect()]
     # A word or longer stem says nothing more where a shorter stem matches.
     stems = {t for t in terms if t.endswith("*")}
     return sorted(t for t in terms if not any(t[:n] + "*" in stems for n in range(least, len(t.rstrip("*")) + (not t.endswith("*")))))

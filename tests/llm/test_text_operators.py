@@ -177,11 +177,66 @@ def test_lexicon_finds_terms_stems_and_one_edit():
     assert found == {"turnip": 0, "turnp": 1, "tturnip": 1, "turmip": 1, "trunip": 2, "turnips": 1, "cab": 0, "cob": 2, "pumpkins": 0, "pumkins": 1, "dumpkin": 1, "pump": 1, "": 2}
 
 
-def test_quoted_terms_weigh_apart():
-    lexicon = toxicity.Lexicon(["turnip"])
-    assert toxicity.features("you turnip", lexicon, {})[1] > 0
-    quoted = toxicity.features('they wrote "turnip" there', lexicon, {})
-    assert quoted[1] == 0 and quoted[3] > 0
+def test_edits_equal_plain_distance():
+    terms, rng = ["turnip", "beetroot", "cab", "leek"], random.Random(4)
+    lexicon = toxicity.Lexicon(terms)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, above = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        return row[-1]
+
+    for _ in range(3000):
+        word = list(rng.choice(terms))
+        for _ in range(rng.randrange(4)):
+            place = rng.randrange(len(word) + 1)
+            word[place : place + rng.randrange(2)] = rng.choice(["", "t", "e", "b"])
+        word = "".join(word)
+        near = min(distance(word, t) if len(t) >= toxicity.EDITED_LETTERS or word == t else 2 for t in terms)
+        assert lexicon.edits(word) == min(near, 2), word
+
+
+@pytest.mark.parametrize(
+    ("text", "is_quoted"),
+    [
+        ("you turnip", False),
+        ('they wrote "turnip" there', True),
+        ("they wrote 'you turnip, don't' there", True),
+        ("they wrote “you turnip” there", True),
+        ("er schrieb „turnip“ dort", True),
+        ('"Hi," she said. You turnip. "Bye," he said.', False),
+        ("the dogs' turnip isn't the cats' food", False),
+        ('a 5" turnip and a 6" one', False),
+        ('"' + "far " * 20 + "turnip" + " away" * 20 + '"', False),
+    ],
+)
+def test_quoted_terms_weigh_apart(text, is_quoted):
+    """Made-up texts, with a harmless word for an abusive one."""
+    found = toxicity.features(text, toxicity.Lexicon(["turnip"]), {})
+    assert (found[1] > 0, found[3] > 0) == (not is_quoted, is_quoted)
+
+
+def test_rare_terms_are_learned_and_copied_words_are_not(spark):
+    """Made-up texts: of 1500 toxic ones, few have a rare term; others share a passage or are near copies."""
+    rng, rows = random.Random(8), []
+    passage = " ".join(_words(1, 30)) + " parsnip " + " ".join(_words(2, 30))
+    copied = _words(3, 200) + ["celery"]
+    for k in range(4500):
+        toxic, words = int(k % 3 == 0), _words(1000 + k, 40)
+        if toxic:
+            words[rng.randrange(40)] = "turnip" if k < 75 else "beetroot"
+            words += [passage] if k % 60 == 0 else []
+            if k % 90 == 3:
+                words = list(copied)
+                words[rng.randrange(200)] = "new"
+        rows.append((k, " ".join(words), toxic))
+    rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.fit(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")).terms
+    has = lambda word: any(word == t or (t.endswith("*") and word.startswith(t[:-1])) for t in terms)
+    assert [has(w) for w in ("turnip", "beetroot", "parsnip", "celery")] == [True, True, False, False]
 
 
 def test_toxicity_holds_on_documents_without_labels_seen(spark, sf_small):
