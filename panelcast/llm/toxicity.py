@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.jaccard_join import join_documents
+from panelcast.llm import fingerprints
 from panelcast.session import cut_lineage
 
 #: The most labelled documents that the lexicon and the model are fitted on, taken by a hash of doc_id.
@@ -195,12 +195,12 @@ def _scan(terms: list[str], weights: np.ndarray | None, name: str):
 
 
 def _different(train: DataFrame) -> DataFrame:
-    """One text of each group of near copies and label, so that no group makes terms of its own words."""
+    """One text for each label and smallest shingle hash, which most near copies of a text share."""
+    lowest = F.get(fingerprints.sketch(F.col("text")), F.lit(0))
     texts = train.groupBy(F.xxhash64("text").alias("doc_id"), "text").agg(F.max("toxic").alias("toxic"))
-    texts = cut_lineage(texts, "texts")
-    groups = join_documents(texts).select("doc_id", "component_id").join(texts.select("doc_id", "toxic"), "doc_id")
-    kept = groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    return texts.join(kept.select("doc_id"), "doc_id", "left_semi")
+    texts = cut_lineage(texts.repartition(PARTS).withColumn("lowest", lowest), "texts")
+    kept = texts.groupBy("lowest", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(kept.select("doc_id"), "doc_id", "left_semi").drop("lowest")
 
 
 def _terms(train: DataFrame) -> list[str]:
