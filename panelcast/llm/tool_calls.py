@@ -68,7 +68,8 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     (identifiers of other calls of the conversation); ``results`` has ``conv_id``, ``turn``, ``call_id``
     and ``content``; ``tools`` has ``name``, ``parameter``, ``type`` and ``required``. Of repeated calls
     or results of an identifier, the one of the first turn counts. Calls without an
-    identifier are left out. Sorted by ``conv_id``, ``turn``, ``step`` and ``call_id``, every
+    identifier are left out. Arguments that are not JSON, or repeat a key, are kept as
+    a JSON string of their text and have the problem ``not JSON``. Sorted by ``conv_id``, ``turn``, ``step`` and ``call_id``, every
     call stands after those it needs.
     """
     first = lambda df, *more: df.where("call_id IS NOT NULL").groupBy(*KEY).agg(F.min(F.struct("turn", *more)).alias("of")).select(*KEY, "of.*")
@@ -77,6 +78,9 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     known = tools.groupBy("name").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("parameters"))
     given = F.try_parse_json("arguments")
     rows = add_steps(calls).join(answers, KEY, "left").join(known, "name", "left").withColumn("given", given)
-    rows = rows.withColumn("problems", _problems(F.col("given").try_cast("map<string,variant>"), F.col("parameters")))
-    text = F.to_json(F.struct(F.col("given").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")), {"ignoreNullFields": "false"})
+    problems = _problems(F.col("given").try_cast("map<string,variant>"), F.col("parameters"))
+    unread = F.col("given").isNull() & F.col("arguments").isNotNull()
+    rows = rows.withColumn("problems", F.when(unread, F.array_append(F.array_remove(problems, "not an object"), F.lit("not JSON"))).otherwise(problems))
+    written = F.coalesce("given", F.col("arguments").cast("variant"))
+    text = F.to_json(F.struct(written.alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")), {"ignoreNullFields": "false"})
     return rows.select("conv_id", "turn", "step", "call_id", "name", "result_turn", "problems", text.alias("json"))

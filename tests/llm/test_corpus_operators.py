@@ -114,6 +114,20 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert json.loads(rows[1, "a"]["json"])["result"] == "one"
 
 
+def test_arguments_that_are_not_json_are_kept(spark):
+    """Made-up calls with broken arguments."""
+    texts = ['{"a": 1', '{"a": 1, "a": 2}', "", 'say "hi"\n', "null", None]
+    calls = [(1, 1, str(k), "add", text, None) for k, text in enumerate(texts)]
+    got = tool_calls.link_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>"),
+        spark.createDataFrame([], "conv_id long, turn long, call_id string, content string"),
+        spark.createDataFrame([("add", "a", "integer", True)], "name string, parameter string, type string, required boolean"),
+    )
+    rows = {int(r["call_id"]): r for r in got.collect()}
+    assert [json.loads(rows[k]["json"])["arguments"] for k in range(6)] == [*texts[:4], None, None]
+    assert [rows[k]["problems"] for k in range(6)] == [["not JSON"]] * 4 + [["not an object"]] * 2
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(range_join, "CELL", 40)
     monkeypatch.setattr(range_join, "BLOCK", 25)
