@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import bars as B
 from panelcast.session import scratch_path
-from panelcast.sources.tables import read_stream
+from panelcast.sources.tables import read_stream, stream_path
 from panelcast.streaming import bars as SB
 from panelcast.streaming.upsert import run_available
 
@@ -66,7 +66,7 @@ def run_turbulence_updates(
 def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars table maintained from daily_bars read as a stream."""
     root = scratch_path(spark, "stream-bars")
-    return SB.read_bars(spark, run_bar_upserts(spark, data_dir, root, "daily_bars.parquet"))
+    return SB.read_bars(spark, run_bar_upserts(spark, stream_path(data_dir, "daily_bars"), root))
 
 
 def stream_training_history(spark: SparkSession, data_dir: str) -> DataFrame:

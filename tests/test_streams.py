@@ -79,3 +79,14 @@ def test_turbulence_updates_equal_batch(spark, sf_small, scratch):
 def test_registered_stream_queries_run(spark, sf_tiny):
     assert PS.stream_bar_upserts(spark, sf_tiny).count() == PB.ingest_bars(spark, sf_tiny).count()
     assert PS.stream_training_history(spark, sf_tiny).count() == PT.training_history(spark, sf_tiny).count()
+
+
+def _in_folders(src: str, out: str, name: str) -> str:
+    """A data folder whose table ``name`` is a folder of several files."""
+    _split(os.path.join(src, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"), 3, seed=1)
+    return out
+
+
+def test_bar_stream_reads_table_of_several_files(spark, sf_tiny, scratch):
+    found = PS.stream_bar_upserts(spark, _in_folders(sf_tiny, scratch, "daily_bars"))
+    assert spark_rows(found) == spark_rows(PB.ingest_bars(spark, sf_tiny))
