@@ -72,7 +72,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training-history table maintained from training_log read as a stream."""
     root = scratch_path(spark, "stream-history")
-    return SB.read_history(spark, run_history_upserts(spark, data_dir, root, "training_log.parquet"))
+    return SB.read_history(spark, run_history_upserts(spark, stream_path(data_dir, "training_log"), root))
 
 
 def stream_turbulence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,8 @@ def _in_folders(src: str, out: str, name: str) -> str:
 def test_bar_stream_reads_table_of_several_files(spark, sf_tiny, scratch):
     found = PS.stream_bar_upserts(spark, _in_folders(sf_tiny, scratch, "daily_bars"))
     assert spark_rows(found) == spark_rows(PB.ingest_bars(spark, sf_tiny))
+
+
+def test_history_stream_reads_table_of_several_files(spark, sf_tiny, scratch):
+    found = PS.stream_training_history(spark, _in_folders(sf_tiny, scratch, "training_log"))
+    assert spark_rows(found) == spark_rows(PT.training_history(spark, sf_tiny))
