@@ -78,4 +78,4 @@ def stream_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_turbulence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbulence table maintained from daily_bars read as a stream."""
     root = scratch_path(spark, "stream-turbulence")
-    return SB.read_turbulence(spark, run_turbulence_updates(spark, data_dir, root, "daily_bars.parquet"))
+    return SB.read_turbulence(spark, run_turbulence_updates(spark, stream_path(data_dir, "daily_bars"), root))

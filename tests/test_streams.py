@@ -95,3 +95,10 @@ def test_bar_stream_reads_table_of_several_files(spark, sf_tiny, scratch):
 def test_history_stream_reads_table_of_several_files(spark, sf_tiny, scratch):
     found = PS.stream_training_history(spark, _in_folders(sf_tiny, scratch, "training_log"))
     assert spark_rows(found) == spark_rows(PT.training_history(spark, sf_tiny))
+
+
+def test_turbulence_stream_reads_table_of_several_files(spark, sf_tiny, scratch):
+    got = PS.stream_turbulence(spark, _in_folders(sf_tiny, scratch, "daily_bars")).toPandas().sort_values("trade_date")
+    want = PR.market_turbulence(spark, sf_tiny).toPandas().sort_values("trade_date")
+    assert list(got["trade_date"]) == list(want["trade_date"])
+    assert np.allclose(got["turbulence"], want["turbulence"], rtol=1e-9, atol=1e-12)
