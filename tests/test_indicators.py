@@ -107,3 +107,11 @@ def test_exponential_mean_equals_its_recurrence(spark):
         for value, found in zip(x, got[name]):
             top, bottom = top * (1 - a) + value, bottom * (1 - a) + 1
             assert found == pytest.approx(top / bottom, rel=1e-9)
+
+
+def test_all_indicators_sort_a_task_twice(spark):
+    columns = "ticker string, trade_date date, open double, high double, low double, close double, volume long"
+    found = I.add_all(spark.createDataFrame([], columns))
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Window") > 2
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Sort [") == 2
