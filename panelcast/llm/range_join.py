@@ -5,12 +5,15 @@ On unit vectors, a cosine of at least ``LEAST`` is a distance of at most
 one. By the triangle inequality, a vector can only be within reach of one at
 home with pivot q if its own distance to q exceeds that to its nearest pivot p
 by no more than twice the reach. For the straight distances used here the plane
-halfway between p and q gives a tighter bound, and both must hold. Vectors are
-copied to those cells, which then compare their members independently. Every
-pair is counted once from each side, where the other vector is at home.
+halfway between p and q gives a tighter bound, and both must hold.
 
-Equal vectors are joined before and compared once. Cells with many members are
-compared in blocks. Pivots and blocks decide only how fast this is.
+In many dimensions most cells are within reach of a vector, so it isn't copied to
+each. Neighbouring cells form groups as large as a task can hold, and a vector is
+copied once to each group with a cell within reach. Every pair is counted once
+from each side, where the other vector is at home.
+
+Equal vectors are joined before and compared once. Groups with many members are
+compared in blocks. Pivots, groups and blocks decide only how fast this is.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrow import runs, whole_groups
@@ -32,8 +35,8 @@ LEAST = 0.98
 CELL = 2000
 PIVOTS = 256
 
-#: Members of a cell that are compared with each other at once.
-BLOCK = 2000
+#: Components of all vectors that a task compares with as many others.
+BLOCK = 2_000_000
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,8 +47,19 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _deal(pivots: dict[tuple[int, int], np.ndarray], reach: float):
-    """Send vectors to their home cell and to all that may hold one within reach."""
+def _groups(pivots: np.ndarray, cells: int) -> np.ndarray:
+    """The group of each pivot's cell, with ``cells`` in each: every next one is the nearest of those left."""
+    left, order = np.ones(len(pivots), dtype=bool), [0]
+    for _ in range(len(pivots) - 1):
+        left[order[-1]] = False
+        order.append(int(np.where(left, pivots @ pivots[order[-1]], -np.inf).argmax()))
+    groups = np.empty(len(pivots), np.int32)
+    groups[order] = np.arange(len(pivots)) // cells
+    return groups
+
+
+def _deal(pivots: dict[tuple[int, int], np.ndarray], groups: dict[tuple[int, int], np.ndarray], reach: float):
+    """Send vectors to the group of their home cell and to all that may hold one within reach."""
     slack = 1e-9
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +77,12 @@ def _deal(pivots: dict[tuple[int, int], np.ndarray], reach: float):
                 triangle = distance - distance[rows, home][:, None] <= 2 * reach + slack
                 in_cell = plane & triangle
                 in_cell[rows, home] = True
-                row, cell = np.nonzero(in_cell)
+                group = groups[int(key[0]), int(key[1])]
+                in_group = np.stack([in_cell[:, group == g].any(axis=1) for g in range(group.max() + 1)], axis=1)
+                row, cell = np.nonzero(in_group)
                 chosen = part.take(pa.array(row))
                 columns = [chosen.column(c) for c in ("label", "width", "first_id", "copies", "vector")]
-                yield pa.record_batch([*columns, pa.array(cell.astype(np.int32)), pa.array(cell == home[row])], ["label", "width", "first_id", "copies", "vector", "cell", "home"])
+                yield pa.record_batch([*columns, pa.array(cell.astype(np.int32)), pa.array(cell == group[home][row])], ["label", "width", "first_id", "copies", "vector", "part", "home"])
 
     return deal
 
@@ -85,16 +101,16 @@ def _compare(least: float):
                 ask, answer = np.flatnonzero(asks), np.flatnonzero(home)
                 found, tree = np.zeros(len(ids), np.int64), np.arange(len(ids))
                 above = []
-                for some in range(0, len(ask), 512):
-                    mine = ask[some : some + 512]
+                for some in range(0, len(ask), 128):
+                    mine = ask[some : some + 128]
                     near = vectors[mine] @ vectors[answer].T >= least
                     near &= ids[mine][:, None] != ids[answer][None, :]
                     found[mine] += near @ copies[answer]
-                    for i, others in zip(mine, near, strict=True):
-                        others = answer[others]
-                        for root, k in zip(*np.unique(tree[others], return_index=True), strict=True):
+                    for k in np.flatnonzero(near.any(axis=1)):
+                        i, others = mine[k], answer[near[k]]
+                        for root, first in zip(*np.unique(tree[others], return_index=True), strict=True):
                             if root != tree[i]:
-                                above.append((ids[i], ids[others[k]], 0))
+                                above.append((ids[i], ids[others[first]], 0))
                                 tree[tree == root] = tree[i]
                 linked = np.flatnonzero(found)
                 rows = np.array([*above, *zip(ids[linked], ids[linked], found[linked], strict=True)], np.int64).reshape(-1, 3)
@@ -125,22 +141,33 @@ def near_vectors(vectors: DataFrame, least: float = LEAST) -> DataFrame:
 
     # At most PIVOTS vectors for a label and length.
     order = Window.partitionBy("label", "width").orderBy(F.xxhash64("first_id"), "first_id")
-    wanted = classes.groupBy("label", "width").agg(F.least(F.ceil(F.count("*") / CELL), F.lit(PIVOTS)).alias("pivots"))
+    wanted = classes.groupBy("label", "width").agg(F.count("*").alias("members"), F.least(F.ceil(F.count("*") / CELL), F.lit(PIVOTS)).alias("pivots"))
     chosen = classes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PIVOTS).join(wanted, ["label", "width"]).where("rank <= pivots")
     pivots: dict[tuple[int, int], list] = {}
-    for r in chosen.orderBy("label", "width", "rank").select("label", "width", "vector").collect():
+    members: dict[tuple[int, int], int] = {}
+    for r in chosen.orderBy("label", "width", "rank").select("label", "width", "vector", "members").collect():
         pivots.setdefault((r["label"], r["width"]), []).append(r["vector"])
+        members[r["label"], r["width"]] = r["members"]
     unit = {k: _matrix(pa.array(v, pa.list_(pa.float64()))) for k, v in pivots.items()}
 
-    dealt = classes.mapInArrow(_deal(unit, reach), "label long, width long, first_id long, copies long, vector array<double>, cell int, home boolean")
-    dealt = cut_lineage(dealt, "cells")
-    key = ["label", "width", "cell"]
-    blocks = dealt.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
-    dealt = dealt.join(blocks, key).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # A row asks in the parts of its own block, and answers, if at home, in those of every block.
-    asks = dealt.select(*key, F.col("own").alias("from"), F.col("other").alias("to"), "first_id", "copies", "vector", F.lit(True).alias("asks"), (F.col("home") & (F.col("own") == F.col("other"))).alias("answers"))
-    answers = dealt.where("home AND own <> other").select(*key, F.col("other").alias("from"), F.col("own").alias("to"), "first_id", "copies", "vector", F.lit(False).alias("asks"), F.lit(True).alias("answers"))
+    groups = {k: _groups(v, max(1, BLOCK * len(v) // (members[k] * k[1]))) for k, v in unit.items()}
+
+    dealt = classes.mapInArrow(_deal(unit, groups, reach), "label long, width long, first_id long, copies long, vector array<double>, part int, home boolean")
+    dealt = cut_lineage(dealt, "groups")
+    key = ["label", "width", "part"]
+
+    def blocks(members) -> Column:
+        return F.greatest(F.ceil(members * F.first("width") / BLOCK), F.lit(1)).cast("int")
+
+    sizes = dealt.groupBy(*key).agg(blocks(F.count("*")).alias("asking"), blocks(F.count_if("home")).alias("answering"))
+    dealt = dealt.join(sizes, key)
+    dealt = dealt.withColumn("from", F.pmod(F.xxhash64("first_id"), F.col("asking")).cast("int"))
+    dealt = dealt.withColumn("to", F.pmod(F.xxhash64("first_id", F.lit(1)), F.col("answering")).cast("int"))
+    # All members ask, each block of them those at home, block by block.
+    asks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("answering") - 1)))
+    asks = asks.select(*key, "from", F.col("other").alias("to"), "first_id", "copies", "vector", F.lit(True).alias("asks"), (F.col("home") & (F.col("to") == F.col("other"))).alias("answers"))
+    answers = dealt.where("home").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("asking") - 1))).where(F.col("other") != F.col("from"))
+    answers = answers.select(*key, F.col("other").alias("from"), "to", "first_id", "copies", "vector", F.lit(False).alias("asks"), F.lit(True).alias("answers"))
     parts = asks.unionByName(answers).select(F.xxhash64(*key, "from", "to").alias("part"), "first_id", "copies", "vector", "asks", "answers")
     found = parts.repartition("part").sortWithinPartitions("part").mapInArrow(_compare(least), "a long, b long, found long")
     found = cut_lineage(found, "found")

@@ -168,3 +168,18 @@ def test_pipeline_keeps_clean_documents(spark, sf_tiny):
         kept = after
     assert kept.count() > 0.6 * docs.count()
     assert corpus_pipeline.run(spark, sf_tiny).where(F.col("n_tokens") != F.size("ids")).count() == 0
+
+
+def test_vectors_of_many_dimensions_are_not_copied_to_every_cell(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(600, 64))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    written = []
+
+    def counted(df, name="step"):
+        written.append(cut_lineage(df, name))
+        return written[-1]
+
+    monkeypatch.setattr(range_join, "CELL", 20)
+    monkeypatch.setattr(range_join, "cut_lineage", counted)
+    assert range_join.near_vectors(frame).where("n_links = 0 AND kept").count() == 600
+    assert max(table.count() for table in written) == 600
