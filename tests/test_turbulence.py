@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators import calendar as C
 from panelcast.operators import turbulence as TU
@@ -196,3 +197,11 @@ def test_close_matrix_round_trips_and_rejects_duplicates(spark, sf_small):
     dup = clean.unionByName(clean.limit(1))
     with pytest.raises(Exception):
         TU.pivot_closes(dup).collect()
+
+
+def test_covariance_deals_each_return_to_few_parts(spark):
+    days = F.date_add(F.lit("2020-01-01").cast("date"), F.col("ordinal").cast("int"))
+    returns = spark.range(130).select(F.col("id").cast("string").alias("ticker")).crossJoin(spark.range(300).toDF("ordinal"))
+    returns = returns.select("ticker", days.alias("trade_date"), "ordinal", F.when(F.col("ordinal") > 0, F.rand(1)).alias("ret"))
+    dealt = TU._by_pair(returns, 252, TU.COVARIANCE_DATES, TU.COVARIANCE_TICKERS)
+    assert dealt.agg(F.sum(F.size("days"))).first()[0] <= 2 * 130 * 300
