@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import numpy as np
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as FC
 from panelcast.operators import quantile_fit as QF
+from panelcast.operators import samples as S
 from panelcast.operators import turbulence as TU
 from panelcast.plans import forecasts as PF
 from panelcast.plans.features import features as feature_table
-from panelcast.spec import QUANTILES
+from panelcast.spec import COVARIATE_COLUMNS, QUANTILES
 
 N_DAYS = 700
 CUTOFF_INDEX = 560
@@ -161,3 +163,35 @@ def test_models_are_compared_on_the_same_samples(spark, sf_tiny):
     mean = {c: np.average(rows[c], weights=rows["n_samples"]) for c in rows if c.startswith(("pinball", "mae"))}
     assert mean["pinball_trained"] <= min(mean["pinball_last"], mean["pinball_linear"])
     assert mean["mae_trained"] <= 1.005 * mean["mae_last"]
+
+
+def test_stretches_hold_exactly_the_samples(spark):
+    clean, runs, members = _panel(spark)
+    both = runs.unionByName(runs.withColumns({"run_id": F.lit(2).cast("long"), "mode": F.lit("overlap")}))
+    feats = clean.withColumns({c: F.col("close") + k for k, c in enumerate(COVARIATE_COLUMNS) if c not in clean.columns})
+    data = FC.run_inputs(clean, feats, both, members)
+    cols = ["run_id", "ticker", "time_idx", "first_target_date", "last_target_date", "history", "target"]
+    expected = S.split_samples(S.windows(clean), both, S.run_symbols(both, members))
+    for split in ("train", "holdout"):
+        found = FC.unpacked(FC.stretches(data, split))
+        wanted = expected.where(F.col("split") == split).select(cols)
+        assert found.count() == wanted.count() > 0
+        assert found.select(cols).exceptAll(wanted).isEmpty()
+        # The covariates are those of the last history row; here, macd is its close and a constant.
+        k = COVARIATE_COLUMNS.index("macd")
+        assert found.where(F.abs(F.col("covariates")[k] - F.element_at("history", -1) - k) > 1e-9).isEmpty()
+
+
+def test_stored_tables_hardly_grow_with_the_number_of_runs(spark):
+    """Runs share their symbols' bars, so a fit must not store each run's samples."""
+    clean, runs, members = _panel(spark)
+    feats = clean.withColumns({c: F.col("close") for c in COVARIATE_COLUMNS if c not in clean.columns})
+    folder = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def stored(n: int) -> int:
+        before = sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+        many = runs.drop("run_id").join(spark.range(n).withColumnRenamed("id", "run_id"))
+        FC.fit_linear(FC.run_inputs(clean, feats, many, members))
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet")) - before
+
+    assert stored(12) < 3 * stored(1)
