@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import pathlib
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from panelcast.operators import samples as S
 from panelcast.operators import turbulence as TU
 from panelcast.plans import forecasts as PF
 from panelcast.plans.features import features as feature_table
+from panelcast.session import cut_lineage
 from panelcast.spec import COVARIATE_COLUMNS, QUANTILES
 
 N_DAYS = 700
@@ -195,3 +197,36 @@ def test_stored_tables_hardly_grow_with_the_number_of_runs(spark):
         return sum(f.stat().st_size for f in folder.rglob("*.parquet")) - before
 
     assert stored(12) < 3 * stored(1)
+
+
+def test_training_in_rounds_gives_the_same_models(spark, monkeypatch):
+    clean, runs, members = _panel(spark)
+    feats = clean.withColumns({c: F.col("close") for c in COVARIATE_COLUMNS if c not in clean.columns})
+    many = runs.drop("run_id", "max_epochs").join(spark.range(5).select(F.col("id").alias("run_id"), (F.col("id") + 1).cast("int").alias("max_epochs")))
+    data = FC.run_inputs(clean, feats, many, members)
+    linear = FC.fit_linear(data)
+
+    def trained() -> tuple[list, list]:
+        model, history = QF.fit_quantile(data, linear)
+        return history.orderBy("run_id", "epoch").collect(), model.quantile_weights.orderBy("run_id", "quantile", "horizon").collect()
+
+    at_once = trained()
+    monkeypatch.setattr(QF, "ROUND_RUNS", 2)
+    assert trained() == at_once
+    assert {r.run_id for r in at_once[0]} == set(range(5))
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    """Else those of every step of a fit stay on disk together."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    rows = cut_lineage(spark.range(1000).repartition(4, "id"))
+    until = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and rows.count() == 1000
