@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.quantile_fit import CLEAR_ERRORS, CLEAR_OBSERVATIONS
 from panelcast.session import cut_lineage
 from panelcast.spec import CONTEXT_LENGTH, PREDICTION_LENGTH, QUANTILES
 
@@ -38,6 +39,8 @@ PATIENCE = 4
 HELD_BACK = 0.1
 #: A quantile and horizon that gains less than this share over the last close repeats it.
 LEAST_GAIN = 0.005
+#: Spans of the held-back dates on which a median must be better, by their standard error, or it repeats the last close.
+SPANS = 8
 
 #: The least volatility of a day; closes that never move have none.
 LEAST_VOLATILITY = 1e-4
@@ -156,6 +159,18 @@ def _offsets(rows: DataFrame, weights: np.ndarray, since: int, until: int) -> np
     return None if row[0] is None else np.array(list(row)).reshape(_SHAPE[:2])
 
 
+def _clear_gains(rows: DataFrame, dates: DataFrame, weights: np.ndarray, since: int, until: int) -> np.ndarray:
+    """By quantile and horizon, whether ``weights`` are clearly better than the last close; no two spans share a close to forecast."""
+    own, last = _loss(weights), _loss(np.zeros(_SHAPE))
+    bounds = dates.where(F.col("day").between(since, until - 1)).agg(F.percentile("day", [k / SPANS for k in range(SPANS)])).first()[0]
+    bounds = [*map(int, bounds), until]
+    sums = [_sum(rows, lambda x, y: np.r_[len(x), (last(x, y) - own(x, y))[1:]], *span) for span in zip(bounds, bounds[1:])]
+    gains = np.array([found[1:] / found[0] for found in sums if found is not None])
+    if len(gains) < CLEAR_OBSERVATIONS:
+        return np.zeros(_SHAPE[:2], dtype=bool)
+    return (gains.mean(axis=0) > CLEAR_ERRORS * gains.std(axis=0, ddof=1) / np.sqrt(len(gains))).reshape(_SHAPE[:2])
+
+
 def fit(clean: DataFrame, epochs: int = EPOCHS) -> PooledModel:
     """Train on the clean bars (``ticker``, ``trade_date``, ``close``) of all tickers.
 
@@ -192,7 +207,10 @@ def fit(clean: DataFrame, epochs: int = EPOCHS) -> PooledModel:
     model.weights = model.weights.copy()
     model.weights[:, :, 0] += _offsets(rows, model.weights, *held_back)
     own, last = (_sum(rows, _loss(w), *held_back)[1:].reshape(_SHAPE[:2]) for w in (model.weights, np.zeros(_SHAPE)))
+    median = QUANTILES.index(0.5)
+    clear = _clear_gains(rows, dates, model.weights, *held_back)[median]
     model.weights[own > (1 - LEAST_GAIN) * last] = 0
+    model.weights[median, ~clear] = 0
     return model
 
 
